@@ -146,24 +146,20 @@ def forecast_lookup(requests: DataFrame, forecast: DataFrame) -> DataFrame:
     return forecast_lists(forecast).join(requested_ids(requests), "sku_id", "left_semi")
 
 
-def score_requests(requests: DataFrame, risk: DataFrame, forecast: DataFrame, hot_rows: int = 100_000) -> DataFrame:
-    """Answer every request from stored risk and forecast rows.
-
-    ``status``: ``invalid`` for a null id or one under 3 characters;
-    ``unknown`` unless the id matches a risk row exactly and has forecast
-    rows; else ``ok`` with the risk fields and the ordered forecast. Repeated
-    requests are answered separately. The join to the per-SKU answers is
-    salted for ids asked for very often, so a hot SKU spreads over tasks.
-    """
-    answers = (
+def request_answers(risk: DataFrame, forecast: DataFrame) -> DataFrame:
+    """One stored answer per SKU that has a risk row and forecast rows."""
+    return (
         risk.select("sku_id", "action", "risk_level", "reorder_qty", "sales_at_risk", "locked_capital")
         .join(forecast_lists(forecast), "sku_id", "inner")
         .withColumn("_ok", F.lit(True))
     )
-    joined = salted_left_join(requests.select("request_id", "requested_at", "sku_id"), answers, "sku_id", "request_id", hot_rows)
+
+
+def answer_requests(joined: DataFrame) -> DataFrame:
+    """Status and answer fields of requests joined to :func:`request_answers`."""
     valid = F.col("sku_id").isNotNull() & (F.length("sku_id") >= MIN_SKU_ID_LENGTH)
     ok = valid & F.col("_ok").isNotNull()
-    status = F.when(~valid | F.col("sku_id").isNull(), F.lit("invalid")).when(ok, F.lit("ok")).otherwise(F.lit("unknown"))
+    status = F.when(~valid, F.lit("invalid")).when(ok, F.lit("ok")).otherwise(F.lit("unknown"))
     fields = ["action", "risk_level", "reorder_qty", "sales_at_risk", "locked_capital", "horizon_weeks", "forecast"]
     return joined.select(
         "request_id",
@@ -172,3 +168,17 @@ def score_requests(requests: DataFrame, risk: DataFrame, forecast: DataFrame, ho
         status.alias("status"),
         *[F.when(ok, F.col(c)).alias(c) for c in fields],
     )
+
+
+def score_requests(requests: DataFrame, risk: DataFrame, forecast: DataFrame, hot_rows: int = 100_000) -> DataFrame:
+    """Answer every request from stored risk and forecast rows.
+
+    ``status``: ``invalid`` for a null id or one under 3 characters;
+    ``unknown`` unless the id matches a risk row exactly and has forecast
+    rows; else ``ok`` with the risk fields and the ordered forecast. Repeated
+    requests are answered separately. The join to the per-SKU answers is
+    salted for ids asked for very often, so a hot SKU spreads over tasks.
+    """
+    answers = request_answers(risk, forecast)
+    base = requests.select("request_id", "requested_at", "sku_id")
+    return answer_requests(salted_left_join(base, answers, "sku_id", "request_id", hot_rows))
