@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.prefilter import likely_in
 from shelfcast.llm.storage import stored
 
 #: What separates words once A-Z are lower-cased: ASCII other than digits and letters.
@@ -75,7 +76,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     hits = stored(hits, "fingerprint-hits")
 
     # Windows of the texts that hold a hit run, by their first word.
-    near = docs.select(*key, F.col(text_col).alias("text")).join(hits, "key").dropDuplicates(["key"])
+    texts = docs.select(*key, F.col(text_col).alias("text"))
+    near = likely_in(texts, texts["key"], hits, hits["key"]).join(hits, "key").dropDuplicates(["key"])
     near = _with_run_hashes(near.select("key", "prints", words(F.col("text")).alias("words")), window)
     hit_at = F.filter(F.sequence(F.lit(1), F.size("runs")), lambda i: F.array_contains("prints", F.element_at("runs", i)))
     around = F.flatten(F.transform(hit_at, lambda i: F.sequence(F.greatest(F.lit(1), i - (window - K)), F.least(i, F.size("words") - window + 1))))
@@ -87,7 +89,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     short = items.where(F.size("words") < window)
     if not short.isEmpty():
         passages = passages.union(short.select("item", F.array_join("words", " ")))
-        near = near.union(_near_short_items(corpus, docs.select(*key, F.col(text_col).alias("text")), short))
+        near = near.union(_near_short_items(corpus, texts, short))
     passages = passages.groupBy("phrase").agg(F.collect_set("item").alias("items"))
 
     inside = F.flatten(F.collect_set(F.sequence(F.col("start"), F.col("start") + F.col("length") - 1)))
