@@ -3,9 +3,8 @@
 Two texts link when the Jaccard similarity of their shingle sets reaches a
 threshold. No pair is compared unless three ever finer tests let it through:
 
-1. *Similar texts meet.* Each set is cut by hash range into more parts than
-   two linked sets can have differences, so linked sets hold at least one
-   equal part. Texts that share a part are grouped (connected components).
+1. *Similar texts meet.* Each set is cut by hash range into so many parts
+   that the differences of two linked sets leave at least one part equal. Texts that share a part are grouped (connected components).
 2. *Token-group matrix.* A task takes whole groups of similar texts, splits
    them into small groups and stores the union of tokens of each. A text can
    only link into a group whose union holds enough of the text's own tokens.
@@ -23,6 +22,7 @@ of 2**-64 a pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, exp, factorial, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
+from shelfcast.llm.prefilter import likely_in
 from shelfcast.llm.storage import stored
 from shelfcast.llm.word_hashes import mix, shingle_sets, slices, text_bytes
 
@@ -42,30 +43,44 @@ GROUP_SIZE = 32
 # --- equal parts of linked sets -------------------------------------------
 
 
-def size_classes(percent: int, largest: int) -> list[tuple[int, int, int]]:
-    """(largest set size, parts, empty parts allowed for) of each size class.
+def _missed(size: float, parts: int, least: int, percent: int) -> float:
+    """Chance that two linked sets of ``size`` tokens have no equal part of ``least`` tokens or more."""
+    differ = 2 * size * (100 - percent) / (100 + percent)
+    mean = (size - differ / 2) / parts
+    fewer = sum(exp(-mean) * mean**k / factorial(k) for k in range(least))
+    return (1 - exp(-differ / parts) * (1 - fewer)) ** parts
+
+
+def size_classes(percent: int, largest: int) -> list[tuple[int, int, int, int]]:
+    """(largest set size, parts, fewest tokens of a part, empty parts allowed for) of each size class.
 
     Sets A and B with 100 * |A & B| >= percent * |A | B| differ in at most
     (|A| + |B|) * (100 - percent) / (100 + percent) tokens. With that many
-    parts, plus one, plus ``spare``, more than ``spare`` parts are equal.
+    parts, plus one, plus ``spare``, more than ``spare`` parts are equal. Large
+    sets have so many equal parts that those of a few tokens can be passed
+    over; the chance to miss a link by that is below 10**-12.
     """
     out, high = [], 4
     while not out or out[-1][0] < largest:
         differ = 2 * high * (100 - percent) // (100 + percent)
-        spare = 0
-        if differ:
-            mean = (differ + 1) * np.exp(-high / 1.5 / (differ + 1))
-            spare = int(np.ceil(mean + 4 * np.sqrt(mean)))
-        out.append((high, differ + 1 + spare, spare))
+        for least in (4, 3, 2):
+            parts = next((p for p in range(differ // 2 + 1, 2 * differ) if max(_missed(s, p, least, percent) for s in (high / 1.5, high)) < 1e-12), None)
+            if parts:
+                out.append((high, parts, least, parts))
+                break
+        else:
+            mean = (differ + 1) * exp(-high / 1.5 / (differ + 1))
+            spare = ceil(mean + 4 * sqrt(mean)) if differ else 0
+            out.append((high, differ + 1 + spare, 1, spare))
         high = high * 3 // 2
     return out
 
 
-def part_keys(tokens: np.ndarray, classes: list[tuple[int, int, int]], percent: int) -> np.ndarray:
+def part_keys(tokens: np.ndarray, classes: list[tuple[int, int, int, int]], percent: int) -> np.ndarray:
     """One key per part of a set, for its size class and the next if a linked set may be in it.
 
-    Empty parts say little, so they are left out unless there are more of
-    them than the class allows for.
+    Parts with fewer tokens than the class asks for say little and are left
+    out, empty ones too unless there are more of them than it allows for.
     """
     size, keys = len(tokens), []
     if size == 0:
@@ -75,13 +90,16 @@ def part_keys(tokens: np.ndarray, classes: list[tuple[int, int, int]], percent:
     for k in range(first, len(classes)):
         if k > first and 100 * size < percent * (classes[k - 1][0] + 1):
             break
-        _, parts, spare = classes[k]
+        _, parts, least, spare = classes[k]
         part = ((tokens >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         at = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
         sums, filled = np.add.reduceat(salted, at), part[at]
         if parts - len(at) > spare:
             empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), filled)
             filled, sums = np.append(filled, empty), np.append(sums, np.zeros(len(empty), dtype=np.uint64))
+        elif least > 1:
+            enough = np.diff(at, append=size) >= least
+            filled, sums = filled[enough], sums[enough]
         keys.append(mix(sums ^ mix(filled + np.uint64(k << 32))))
     return np.concatenate(keys).view(np.int64)
 
@@ -289,7 +307,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             F.when(F.col("blocks") == 1, -1).otherwise(F.greatest("block", "other")).alias("high"),
         )
     )
-    texts = docs.join(tasks, docs.id == tasks.first_id).select("task", "low", "high", "set_id", "text")
+    likely = likely_in(docs, docs["id"], groups, groups["first_id"])
+    texts = likely.join(tasks, likely["id"] == tasks["first_id"]).select("task", "low", "high", "set_id", "text")
     links = texts.groupBy("task", "low", "high").applyInArrow(_link_texts(width, percent), "a long, b long")
 
     linked = connected_components(links)
