@@ -11,21 +11,27 @@ from shelfcast.llm.storage import stored
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (a long, b long) with its component.
 
-    Returns (node, component); the component is its smallest node. Each round
-    a node takes the smallest label among its neighbours and then the label
-    of that label, so chains shrink at least by half; rounds end when no
-    label changes. Each round's labels are written to the shared folder, so lost
-    executors cost one round at most. Null ends and empty tables give no nodes.
+    Returns (node, component); each component is named by one of its nodes.
+    In each round every node joins its smallest neighbour, if that is smaller,
+    and the edges move to the joined nodes. Edges within one node go, so each
+    round has at most half the nodes of the last. Tables of each round are
+    written to the shared folder, so lost executors cost one round at most.
+    Null ends and empty tables give no nodes.
     """
-    edges = edges.where("a is not null and b is not null and a != b").select("a", "b")
-    both = stored(edges.union(edges.select("b", "a")).distinct(), "edges")
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m"))
-    labels = stored(labels.select("node", F.least("node", "m").alias("component")), "components")
-    while True:
-        near = both.join(labels, both.b == labels.node).groupBy("a").agg(F.min("component").alias("m"))
-        spread = labels.join(near, labels.node == near.a).select("node", F.col("component").alias("old"), F.least("component", "m").alias("c"))
-        roots = labels.select(F.col("node").alias("c"), F.col("component").alias("root"))
-        new = stored(spread.join(roots, "c").select("node", "old", F.least("c", "root").alias("component")), "components")
-        labels = new.select("node", "component")
-        if new.where("old != component").isEmpty():
-            return labels
+    pair = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+    edges = stored(edges.where("a is not null and b is not null and a != b").select(*pair).distinct(), "edges")
+    names = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
+    first = True
+    while not edges.isEmpty():
+        ends = edges.select(F.col("a").alias("node"), F.col("b").alias("near")).union(edges.select("b", "a"))
+        joined = ends.groupBy("node").agg(F.min("near").alias("near")).select("node", F.least("node", "near").alias("component"))
+        joined = stored(joined, "joined-nodes")
+        if first:
+            names, first = joined, False
+        else:
+            moved = joined.select(F.col("node").alias("component"), F.col("component").alias("to"))
+            names = stored(names.join(moved, "component", "left").select("node", F.coalesce("to", "component").alias("component")), "components")
+        for end in ("a", "b"):
+            edges = edges.join(joined.select(F.col("node").alias(end), F.col("component").alias("to")), end).drop(end).withColumnRenamed("to", end)
+        edges = stored(edges.where("a != b").select(*pair).distinct(), "edges")
+    return names
