@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "None", "NaN", "nan", "n/a", "<NA>", "#N/A")
 
 # A plain decimal: optional sign, digits, optional fraction, optional exponent.
-PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Day-first date with one separator used twice (d/M/yyyy or d-M-yyyy),
 # or an ISO-ordered yyyy-M-d date; either may carry " H:mm" or " H:mm:ss".
-_TIME = r"( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
+_TIME = r"( [0-9]{1,2}:[0-5][0-9](:[0-5][0-9])?)?\z"
 DAY_FIRST_DATE = r"^[0-9]{1,2}([/-])[0-9]{1,2}\1[0-9]{4}" + _TIME
 YEAR_FIRST_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}" + _TIME
 

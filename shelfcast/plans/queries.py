@@ -14,15 +14,11 @@ from pyspark.sql import functions as F
 from shelfcast.operators import backtest, cleaning, evaluation, forecast, monitoring, panel, planning, risk
 from shelfcast.plans import jobs, modeling
 from shelfcast.plans.workbench import Workbench
-from shelfcast.session import new_run_dir, output_root
+from shelfcast.session import new_run_dir
 from shelfcast.sources import sinks, tables
 from shelfcast.sources.schemas import CLEAN_SALES, FEATURES
 
 
-def _registry(spark: SparkSession) -> str:
-    return output_root(spark).rstrip("/") + "/model-registry"
-
-
 # ------------------------------------------------------------------ cleaning
 
 
@@ -209,31 +205,31 @@ def sku_baseline_errors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def demand_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     wb = Workbench(spark, source_dir)
-    report = modeling.model_backtest(wb.panel, FEATURES, registry=_registry(spark))
+    report = modeling.model_backtest(wb.panel, FEATURES)
     return sinks.write_and_reload(spark, report, new_run_dir(spark, "demand_backtest") + "/backtest")
 
 
 def backtest_without_promo_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     wb = Workbench(spark, source_dir)
     features = [f for f in FEATURES if f != "promo_rate"]
-    return modeling.model_backtest(wb.panel, features, registry=_registry(spark))
+    return modeling.model_backtest(wb.panel, features)
 
 
 def recursive_model_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     wb = Workbench(spark, source_dir)
-    return modeling.recursive_model_backtest(wb.panel, wb.sku_master, wb.codes, registry=_registry(spark))
+    return modeling.recursive_model_backtest(wb.panel, wb.sku_master, wb.codes)
 
 
 def _trained(spark: SparkSession, wb: Workbench, name: str) -> str:
     model_dir = new_run_dir(spark, name) + "/model"
-    jobs.train_demand_model(spark, wb.panel, panel.trimmed_codes(wb.weekly, wb.sku_master), model_dir, registry=_registry(spark))
+    jobs.train_demand_model(spark, wb.panel, panel.trimmed_codes(wb.weekly, wb.sku_master), model_dir)
     return model_dir
 
 
 def train_demand_model(spark: SparkSession, source_dir: str) -> DataFrame:
     wb = Workbench(spark, source_dir)
     model_dir = new_run_dir(spark, "train_demand_model") + "/model"
-    return jobs.train_demand_model(spark, wb.panel, panel.trimmed_codes(wb.weekly, wb.sku_master), model_dir, registry=_registry(spark))
+    return jobs.train_demand_model(spark, wb.panel, panel.trimmed_codes(wb.weekly, wb.sku_master), model_dir)
 
 
 def _model_forecast(spark: SparkSession, wb: Workbench, name: str, aligned: bool = False) -> DataFrame:
@@ -266,7 +262,7 @@ def evaluate_risk_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weekly_planning_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    return jobs.weekly_planning_run(spark, source_dir, new_run_dir(spark, "weekly_planning_run"), registry=_registry(spark))
+    return jobs.weekly_planning_run(spark, source_dir, new_run_dir(spark, "weekly_planning_run"))
 
 
 # --------------------------------------------------------------------- risk

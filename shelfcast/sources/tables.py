@@ -86,20 +86,9 @@ def read_declared(
     return raw.select(*cols)
 
 
-def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over the cluster's cores when it yields too few splits.
-
-    A large feed arrives as many files and row groups and is left alone; a
-    small one stored as a single row group would otherwise be parsed by one
-    task. Only then is it redistributed round-robin (no key, so no skew).
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def read_sales_text(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The raw sales feed, every business column as text."""
-    return spread_input(read_declared(spark, path, "sales_transactions", fmt))
+    return read_declared(spark, path, "sales_transactions", fmt)
 
 
 def read_sku_master(spark: SparkSession, path: str, fmt: str = "parquet", check_unique: bool = True) -> DataFrame:

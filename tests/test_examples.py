@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import sales_rows, sku_rows, ts
+from shelfcast.functions import parsing
 from shelfcast.operators import backtest, cleaning, evaluation, forecast, panel, risk
 from shelfcast.sources import schemas
 
@@ -182,3 +183,10 @@ def test_impact_and_recall(spark, risk_case):
     contains = {r.ground_truth: r for r in evaluation.flag_recall(risk_case, flags, match="contains").collect()}
     assert contains["STOCKOUT_RISK"].n_flagged_skus == 4 and contains["SLOW_MOVER"].n_flagged_skus == 2
     assert evaluation.flag_recall(risk_case, flags.where("false")).count() == 0
+
+
+def test_times_and_line_ends_that_are_not_valid(spark):
+    texts = ["01/02/2024 10:59:59", "01/02/2024 10:59:60", "01/02/2024 10:60", "01/02/2024\n", "3\n", "3"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parsing.parse_sale_timestamp(F.col("t")), parsing.parse_number(F.col("t"))).collect()
+    assert [r[0] is not None for r in rows] == [True, False, False, False, False, False]
+    assert [r[1] for r in rows] == [None, None, None, None, None, 3.0]
