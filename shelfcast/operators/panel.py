@@ -6,9 +6,10 @@ Shape of the computation:
   partial step runs map-side, so a hot SKU is pre-summed per task;
 * the calendar runs from the first to the last week with a sale; its bounds
   are one scalar subquery, never collected to the driver;
-* the spine is generated per master SKU (``explode(sequence(...))``), so no
-  cross join is planned; every SKU gets the same number of weeks, hence
-  the per-SKU windows that follow are free of skew;
+* each SKU's weeks with sales are gathered into one row, joined to the SKU
+  master and only then laid out over the calendar, so dense rows are never
+  shuffled; every SKU gets the same number of weeks, hence the per-SKU
+  windows that follow are free of skew;
 * prices are filled, lags and trailing statistics computed in one window
   stage partitioned by SKU and ordered by week;
 * category, subcategory, brand and SKU codes are ranked on the SKU
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import add_weeks, calendar_parts, week_start
 from shelfcast.operators.indexing import dense_codes
+from shelfcast.operators.skew import replicated_left_join
 from shelfcast.sources.schemas import CODED_COLUMNS
 
 LAGS = (1, 2, 4, 13, 26, 52)
@@ -93,41 +95,46 @@ def sku_codes(sku_master: DataFrame) -> DataFrame:
 
 
 def encode_skus(sku_master: DataFrame, codes: DataFrame) -> DataFrame:
-    """Add ``<col>_code`` for each coded column; null or unseen values get -1."""
+    """Add ``<col>_code`` for each coded column; null or unseen values get -1.
+
+    Many SKUs share a category or brand, so each of those keys is spread over
+    several tasks.
+    """
     out = sku_master
     for c in CODED_COLUMNS:
         lookup = codes.where(F.col("column_name") == c).select(
             F.col("value").alias(c), F.col("code").alias(f"{c}_code")
         )
-        out = out.join(lookup, c, "left")
+        out = out.join(lookup, c, "left") if c == "sku_id" else replicated_left_join(out, lookup, c, "sku_id")
     return out.select(
         *sku_master.columns, *[F.coalesce(F.col(f"{c}_code"), F.lit(-1)).alias(f"{c}_code") for c in CODED_COLUMNS]
     )
 
 
-def _spine(sku_master: DataFrame, bounds: Column, extra: list[str]) -> DataFrame:
-    return sku_master.select(
-        "sku_id",
-        *SKU_ATTRIBUTES,
-        *extra,
-        F.posexplode(week_sequence(bounds)).alias("t", "week"),
-    ).withColumn("t", F.col("t").cast("int"))
-
-
 def _densified(weekly: DataFrame, sku_master: DataFrame, extra: list[str]) -> DataFrame:
-    bounds = calendar_bounds(weekly)
-    spine = _spine(sku_master, bounds, extra)
-    joined = spine.join(weekly, ["sku_id", "week"], "left")
-    return joined.select(
+    """One row per master SKU and calendar week, partitioned by SKU.
+
+    A SKU has at most one entry per calendar week, which bounds its map of sales.
+    """
+    sales = F.struct("units_sold", "revenue", "avg_price", "promo_rate")
+    sold = weekly.groupBy("sku_id").agg(F.map_from_entries(F.collect_list(F.struct("week", sales))).alias("_sold"))
+    spine = (
+        sku_master.select("sku_id", *SKU_ATTRIBUTES, *extra)
+        .repartition("sku_id")
+        .join(sold, "sku_id", "left")
+        .select("*", F.posexplode(week_sequence(calendar_bounds(weekly))).alias("t", "week"))
+    )
+    of_week = F.try_element_at("_sold", F.col("week"))
+    return spine.select(
         "sku_id",
         "week",
-        F.coalesce("units_sold", F.lit(0.0)).alias("units_sold"),
-        F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
-        "avg_price",
-        F.coalesce("promo_rate", F.lit(0.0)).alias("promo_rate"),
+        F.coalesce(of_week["units_sold"], F.lit(0.0)).alias("units_sold"),
+        F.coalesce(of_week["revenue"], F.lit(0.0)).alias("revenue"),
+        of_week["avg_price"].alias("avg_price"),
+        F.coalesce(of_week["promo_rate"], F.lit(0.0)).alias("promo_rate"),
         *SKU_ATTRIBUTES,
         *extra,
-        "t",
+        F.col("t").cast("int").alias("t"),
     )
 
 
@@ -186,8 +193,8 @@ def rolling_columns(w: Window) -> list[Column]:
 def featured_panel(weekly: DataFrame, sku_master: DataFrame, codes: DataFrame | None = None) -> DataFrame:
     """Dense panel plus lags, trailing statistics and (optionally) codes.
 
-    All window expressions share one partitioning and ordering, so Spark
-    plans a single shuffle by SKU and one window stage for all of them.
+    All window expressions share the partitioning by SKU that the dense panel
+    already has, so Spark plans one window stage and no further shuffle.
     """
     extra = []
     master = sku_master
@@ -210,8 +217,11 @@ def featured_panel(weekly: DataFrame, sku_master: DataFrame, codes: DataFrame |
 
 
 def trim_warmup(panel: DataFrame) -> DataFrame:
-    """Drop each SKU's first season (the weeks without ``lag_52``)."""
-    return panel.where(F.col(f"lag_{SEASON}").isNotNull())
+    """Drop each SKU's first season, the weeks without ``lag_52``.
+
+    Every SKU starts at calendar week 0, so no lag has to be computed for it.
+    """
+    return panel.where(F.col("t") >= SEASON)
 
 
 def trimmed_codes(weekly: DataFrame, sku_master: DataFrame) -> DataFrame:

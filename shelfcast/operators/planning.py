@@ -88,7 +88,7 @@ def recent_actuals(panel: DataFrame, last_week, weeks: int = RECENT_WEEKS) -> Da
     """Each SKU's latest ``weeks`` panel weeks of demand.
 
     Every SKU of the dense panel covers the same weeks, so the latest weeks
-    are a filter on ``week`` (pushed to the scan), not a per-SKU ranking.
+    are a filter on ``week``, not a per-SKU ranking.
     """
     return panel.where(F.col("week") > add_weeks(last_week, -weeks)).select(
         "sku_id", "week", F.col("units_sold").alias("actual")

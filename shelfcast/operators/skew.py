@@ -41,6 +41,17 @@ def hot_keys(df: DataFrame, key: str, min_rows: int) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("_key_rows")).where(F.col("_key_rows") >= min_rows)
 
 
+def replicated_left_join(big: DataFrame, small: DataFrame, key: str, salt_source: str, salts: int = 16) -> DataFrame:
+    """Left join to a ``small`` table, unique on ``key``, when few keys hold most rows.
+
+    Every key of ``big`` is spread over ``salts`` buckets by a hash of
+    ``salt_source``, and ``small`` is repeated once per bucket.
+    """
+    spread = big.withColumn("_salt", F.pmod(F.xxhash64(salt_source), F.lit(salts)))
+    copies = small.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+    return spread.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
 def salted_left_join(
     big: DataFrame,
     small: DataFrame,
@@ -53,7 +64,8 @@ def salted_left_join(
 
     Rows of ``big`` whose key is hot (``min_hot_rows`` rows or more) are
     spread over ``salts`` buckets by a hash of ``salt_source``; the matching
-    ``small`` row is replicated to every bucket. Only hot keys are
+    ``small`` row is replicated to every bucket. Rows without a key match
+    nothing and are spread the same way. Only hot keys are
     replicated, and the hot-key table is bounded by
     ``rows(big) / min_hot_rows``, so it is broadcast.
     """
@@ -62,7 +74,7 @@ def salted_left_join(
         big.join(hot, key, "left")
         .withColumn(
             "_salt",
-            F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(salt_source)), F.lit(salts))).otherwise(F.lit(0)).cast("int"),
+            F.when(F.col("_hot") | F.col(key).isNull(), F.pmod(F.xxhash64(F.col(salt_source)), F.lit(salts))).otherwise(F.lit(0)).cast("int"),
         )
         .drop("_hot")
     )

@@ -64,8 +64,10 @@ def late_sales_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def data_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     wb = Workbench(spark, source_dir)
+    run = new_run_dir(spark, "data_quality_summary")
+    wb.clean = sinks.write_and_reload(spark, wb.clean, f"{run}/clean_sales")
     quality = wb.quality()
-    path = new_run_dir(spark, "data_quality_summary") + "/quality_summary"
+    path = f"{run}/quality_summary"
     sinks.write_json_record(quality, path)
     return sinks.read_json_record(spark, path, quality.schema)
 
@@ -205,36 +207,36 @@ def sku_baseline_errors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def demand_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     wb = Workbench(spark, source_dir)
-    report = modeling.model_backtest(wb.panel, FEATURES)
+    report = modeling.model_backtest(wb.stored_panel, FEATURES)
     return sinks.write_and_reload(spark, report, new_run_dir(spark, "demand_backtest") + "/backtest")
 
 
 def backtest_without_promo_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     wb = Workbench(spark, source_dir)
     features = [f for f in FEATURES if f != "promo_rate"]
-    return modeling.model_backtest(wb.panel, features)
+    return modeling.model_backtest(wb.stored_panel, features)
 
 
 def recursive_model_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     wb = Workbench(spark, source_dir)
-    return modeling.recursive_model_backtest(wb.panel, wb.sku_master, wb.codes)
+    return modeling.recursive_model_backtest(wb.stored_panel, wb.sku_master, wb.codes)
 
 
 def _trained(spark: SparkSession, wb: Workbench, name: str) -> str:
     model_dir = new_run_dir(spark, name) + "/model"
-    jobs.train_demand_model(spark, wb.panel, panel.trimmed_codes(wb.weekly, wb.sku_master), model_dir)
+    jobs.train_demand_model(spark, wb.stored_panel, panel.trimmed_codes(wb.weekly, wb.sku_master), model_dir)
     return model_dir
 
 
 def train_demand_model(spark: SparkSession, source_dir: str) -> DataFrame:
     wb = Workbench(spark, source_dir)
     model_dir = new_run_dir(spark, "train_demand_model") + "/model"
-    return jobs.train_demand_model(spark, wb.panel, panel.trimmed_codes(wb.weekly, wb.sku_master), model_dir)
+    return jobs.train_demand_model(spark, wb.stored_panel, panel.trimmed_codes(wb.weekly, wb.sku_master), model_dir)
 
 
 def _model_forecast(spark: SparkSession, wb: Workbench, name: str, aligned: bool = False) -> DataFrame:
     model_dir = _trained(spark, wb, name)
-    return jobs.forecast_demand(spark, wb.panel, wb.sku_master, model_dir, model_dir.rsplit("/", 1)[0] + "/forecast", aligned)
+    return jobs.forecast_demand(spark, wb.stored_panel, wb.sku_master, model_dir, model_dir.rsplit("/", 1)[0] + "/forecast", aligned)
 
 
 def forecast_demand(spark: SparkSession, source_dir: str) -> DataFrame:

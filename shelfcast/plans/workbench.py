@@ -91,8 +91,18 @@ class Workbench:
 
     @cached_property
     def panel(self) -> DataFrame:
+        """The trimmed feature panel without codes, for questions that need a few of its columns."""
+        return panel.trim_warmup(panel.featured_panel(self.weekly, self.sku_master))
+
+    @cached_property
+    def coded_panel(self) -> DataFrame:
         """The trimmed, encoded feature panel."""
-        return self.keep(panel.trim_warmup(panel.featured_panel(self.weekly, self.sku_master, self.codes)).select(*panel.PANEL_COLUMNS))
+        return panel.trim_warmup(panel.featured_panel(self.weekly, self.sku_master, self.codes)).select(*panel.PANEL_COLUMNS)
+
+    @cached_property
+    def stored_panel(self) -> DataFrame:
+        """The encoded panel for models, which read it many times."""
+        return self.keep(self.coded_panel)
 
     @cached_property
     def calendar_last(self):

@@ -40,3 +40,25 @@ def test_panel_window_is_partitioned_by_sku(spark, source):
     wb = Workbench(spark, source, materialize=False)
     text = panel.featured_panel(wb.weekly, wb.sku_master)._jdf.queryExecution().sparkPlan().toString()
     assert "Window" in text and "SinglePartition" not in text
+
+
+def test_dense_rows_are_not_shuffled(spark, source):
+    from shelfcast.operators import panel
+    from shelfcast.plans.workbench import Workbench
+
+    wb = Workbench(spark, source)
+    text = _plan(panel.featured_panel(wb.weekly, wb.sku_master))
+    above = text[: text.index("Generate posexplode")]
+    assert "Window" in above and "Exchange" not in above
+
+
+def test_rows_without_a_key_are_spread(spark):
+    from pyspark.sql import functions as F
+
+    from shelfcast.operators.skew import salted_left_join
+
+    big = spark.range(200).select(F.when(F.col("id") < 10, F.col("id")).alias("k"), F.col("id").alias("row"))
+    small = spark.range(5).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    out = salted_left_join(big, small.hint("merge"), "k", "row")
+    assert {(r["row"], r["v"]) for r in out.collect()} == {(i, 2 * i if i < 5 else None) for i in range(200)}
+    assert "hashpartitioning(k" in _plan(out) and "_salt" in _plan(out)
