@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.pieces import ChunkedText, split_pieces
+from shelfcast.llm.pieces import ChunkedText, Results, split_pieces
 from shelfcast.llm.storage import extended
 
 _NEVER = 1 << 62
@@ -48,27 +48,31 @@ def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     for k in range(leaves - 1, 0, -1):
         left, right = tree[2 * k], tree[2 * k + 1]
         tree[k] = left if left < right else right
+    get, mask = ranks.get, leaves - 1
     while tree[1] != _NEVER:
-        i = tree[1] % leaves
+        i = tree[1] & mask
         gone = end[i]
-        end[i] = end[gone]
-        if end[i] < n:
-            before[end[i]] = i
-        for at in (i, gone, before[i]):
-            if at < 0:
-                continue
-            rank = None
-            if at != gone and end[at] < n:
-                rank = ranks.get(piece[at : end[end[at]]])
-            value, k = _NEVER if rank is None else rank * leaves + at, leaves + at
+        after = end[i] = end[gone]
+        changed = [(leaves + gone, _NEVER)]
+        if after < n:
+            before[after] = i
+            rank = get(piece[i : end[after]])
+            changed.append((leaves + i, _NEVER if rank is None else rank * leaves + i))
+        else:
+            changed.append((leaves + i, _NEVER))
+        at = before[i]
+        if at >= 0:
+            rank = get(piece[at:after])
+            changed.append((leaves + at, _NEVER if rank is None else rank * leaves + at))
+        for k, value in changed:
             while tree[k] != value:
                 tree[k] = value
+                if k == 1:
+                    break
                 other = tree[k ^ 1]
                 if other < value:
                     value = other
                 k >>= 1
-                if not k:
-                    break
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i : end[i]]])
@@ -77,22 +81,27 @@ def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class Encoder:
-    """Encode texts with one vocabulary; results of frequent chunks are kept."""
+    """Encode texts with one vocabulary; results of short chunks and pieces are kept."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.chunks = ChunkedText(self._chunk)
+        self.pieces = Results(self._piece)
+
+    def _piece(self, piece: str) -> tuple[int, ...]:
+        return tuple(encode_piece(piece.encode(), self.ranks))
 
     def _chunk(self, chunk: str) -> tuple[int, ...]:
-        return tuple(i for piece in split_pieces(chunk) for i in encode_piece(piece.encode(), self.ranks))
+        pieces = split_pieces(chunk)
+        return self.pieces[pieces[0]] if len(pieces) == 1 else tuple(chain.from_iterable(map(self.pieces.__getitem__, pieces)))
 
     def __call__(self, text: str) -> Iterator[int]:
         return chain.from_iterable(self.chunks(text))
 
 
-def _encode(ranks, text_col: str):
+def _encode(encoders, text_col: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(ranks.value)
+        encoder = encoders.value  # later tasks of this process go on with what it has kept
         for batch in batches:
             for low in range(0, batch.num_rows, ROWS):
                 rows = batch.slice(low, ROWS)
@@ -113,9 +122,9 @@ def encode(docs: DataFrame, rank_file: str, text_col: str = "text") -> DataFrame
     token_ids is replaced. The vocabulary must hold all 256 single bytes.
     """
     docs = docs.drop("token_ids")
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(read_ranks(rank_file)))
     schema = extended(docs, token_ids="array<int>")
-    return docs.mapInArrow(_encode(ranks, text_col), schema)
+    return docs.mapInArrow(_encode(encoder, text_col), schema)
 
 
 def _decode(tokens, ids_col: str):

@@ -29,8 +29,10 @@ def split_pieces(text: str) -> list[str]:
     return _PIECES.findall(text)
 
 
-class _Results(dict):
-    def __init__(self, make: Callable, prefix: str):
+class Results(dict):
+    """What ``make`` returns for ``prefix`` and a key, kept for short keys."""
+
+    def __init__(self, make: Callable, prefix: str = ""):
         self.make, self.prefix = make, prefix
 
     def __missing__(self, chunk: str):
@@ -51,7 +53,7 @@ class ChunkedText:
     """
 
     def __init__(self, make: Callable):
-        self.first, self.spaced = _Results(make, ""), _Results(make, " ")
+        self.first, self.spaced = Results(make, ""), Results(make, " ")
 
     def __call__(self, text: str) -> list:
         """The results of all chunks, in the order of the text."""
