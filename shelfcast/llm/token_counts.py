@@ -3,8 +3,9 @@
 The BPE encoding of a prefix is the encoding of a shorter prefix plus one
 token: the one vocabulary entry that ends there and that merging leaves apart
 from the token before it. So one pass over a piece gives the last token and
-the token count at every byte. Counts, truncation points and budgets then need
-no further encoding.
+the token count at every byte. An Aho-Corasick automaton lists the entries that
+end at each byte. Counts, truncation points and budgets then need no further
+encoding.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ import json
 from collections.abc import Iterator
 from itertools import accumulate
 
+import ahocorasick
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from shelfcast.llm.pieces import MOST_KEPT, ChunkedText, split_pieces
+from shelfcast.llm.pieces import MOST_KEPT, ChunkedText, Results, split_pieces
 from shelfcast.llm.storage import extended
 
 
@@ -32,55 +34,94 @@ def read_tokenizer(path: str) -> dict:
     raw = {token: bytes(byte[c] for c in token) for token in spec["model"]["vocab"]}
     merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
     return {
-        "tokens": set(raw.values()),
-        "merges": {(raw[a], raw[b]): k for k, (a, b) in enumerate(merges)},
+        "tokens": list(raw.values()),
+        "merges": [(raw[a], raw[b]) for a, b in merges],
         "special": [t["content"] for t in spec.get("added_tokens", [])],
     }
 
 
+def _merged(piece: bytes, ranks: dict[tuple[bytes, bytes], int]) -> list[bytes]:
+    """Plain merging, for the few bytes of one token."""
+    parts = [piece[i : i + 1] for i in range(len(piece))]
+    while len(parts) > 1:
+        rank, at = min((ranks.get(pair, len(ranks)), i) for i, pair in enumerate(zip(parts, parts[1:])))
+        if rank == len(ranks):
+            break
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts
+
+
 class PrefixCounter:
-    """Token counts of texts and of their prefixes for one tokenizer."""
+    """Token counts of texts and of their prefixes for one tokenizer.
+
+    Tokens are numbered from 1; 0 stands for the start of a piece.
+    """
 
     def __init__(self, tokenizer: dict):
-        self.tokens, self.merges = tokenizer["tokens"], tokenizer["merges"]
-        self.longest = max(map(len, self.tokens))
-        self.apart: dict[tuple[bytes, bytes], bool] = {}
+        ranks = {pair: rank for rank, pair in enumerate(tokenizer["merges"])}
+        # Merging never makes the other entries, so no text contains them.
+        tokens = [token for token in tokenizer["tokens"] if _merged(token, ranks) == [token]]
+        number = {token: k for k, token in enumerate(tokens, 1)}
+        self.sizes = [0, *map(len, tokens)]
+        self.merges = {(number[a], number[b]): rank for (a, b), rank in ranks.items() if a in number and b in number}
+        #: The last merge that makes each token: rank, left part, right part.
+        self.made = {number[a + b]: (rank, number[a], number[b]) for (a, b), rank in ranks.items() if a + b in number}
+        self.ends = ahocorasick.Automaton()
+        for token, k in number.items():
+            self.ends.add_word(token.decode("latin-1"), k)
+        self.ends.make_automaton()
+        self.apart: dict[int, bool] = {}
         special = sorted(tokenizer["special"], key=len, reverse=True)
         self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         self.chunks = ChunkedText(self._chunk)
+        self.pieces = Results(self._piece)
 
-    def _merged(self, piece: bytes) -> list[bytes]:
-        """Plain merging, for the few bytes of two tokens."""
-        parts = [piece[i : i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            rank, at = min((self.merges.get(pair, len(self.merges)), i) for i, pair in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.merges):
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
-    def _stay_apart(self, left: bytes, right: bytes) -> bool:
-        known = self.apart.get((left, right))
-        if known is None:
-            if len(self.apart) >= MOST_KEPT:
-                self.apart.clear()
-            known = self.apart[left, right] = self._merged(left + right) == ([left, right] if left else [right])
-        return known
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Whether merging the bytes of both tokens ends with just these two.
+
+        Goes back in time through the merges next to the border. The tokens
+        that meet there at any time must not merge before the next merge on
+        either side. Of equal ranks the leftmost merge comes first.
+        """
+        merges, made, never = self.merges, self.made, (-1, 0, 0)
+        before = len(merges)  # only merges of lower rank come before the last undone one
+        while True:
+            if merges.get((left, right), before) < before:
+                return False
+            left_rank, _, left_end = made.get(left, never)
+            right_rank, right_start, _ = made.get(right, never)
+            if left_rank < 0 and right_rank < 0:
+                return True
+            if left_rank > right_rank:
+                left, before = left_end, left_rank
+            else:
+                right, before = right_start, right_rank + 1
 
     def piece_counts(self, piece: bytes) -> list[int]:
         """Token count of each prefix of one piece, from none to all of its bytes."""
-        tokens, counts, last = self.tokens, [0], [b""]
-        for end in range(1, len(piece) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = piece[start:end]
-                if token in tokens and self._stay_apart(last[start], token):
-                    counts.append(counts[start] + 1)
-                    last.append(token)
-                    break
+        counts, last, sizes, apart = [0], [0], self.sizes, self.apart
+        done = 0
+        for at, token in self.ends.iter(piece.decode("latin-1")):
+            if at < done:
+                continue  # the one token that ends here is found
+            start = at + 1 - sizes[token]
+            pair = last[start] << 32 | token
+            fits = apart.get(pair)
+            if fits is None:
+                if len(apart) >= MOST_KEPT:
+                    apart.clear()
+                fits = apart[pair] = not last[start] or self._stay_apart(last[start], token)
+            if fits:
+                counts.append(counts[start] + 1)
+                last.append(token)
+                done = at + 1
         return counts
 
+    def _piece(self, piece: str) -> int:
+        return self.piece_counts(piece.encode())[-1]
+
     def _chunk(self, chunk: str) -> int:
-        return sum(self.piece_counts(piece.encode())[-1] for piece in split_pieces(chunk))
+        return sum(map(self.pieces.__getitem__, split_pieces(chunk)))
 
     def _parts(self, text: str) -> list[str]:
         """Text and special strings, in turn."""
@@ -121,9 +162,9 @@ class PrefixCounter:
         return 0
 
 
-def _count(tokenizer, text_col: str, budget: int | None):
+def _count(counters, text_col: str, budget: int | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PrefixCounter(tokenizer.value)
+        counter = counters.value  # later tasks of this process go on with what it has kept
         for batch in batches:
             counts, fits = [], []
             for text in batch.column(text_col):
@@ -148,5 +189,5 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text_col: str = "text", b
     """
     docs = docs.drop("n_tokens", "fit_chars")
     schema = extended(docs, n_tokens="long", **({} if budget is None else {"fit_chars": "long"}))
-    tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
-    return docs.mapInArrow(_count(tokenizer, text_col, budget), schema)
+    counter = docs.sparkSession.sparkContext.broadcast(PrefixCounter(read_tokenizer(tokenizer_file)))
+    return docs.mapInArrow(_count(counter, text_col, budget), schema)
