@@ -79,6 +79,7 @@ def size_classes(percent: int, largest: int) -> list[tuple[int, int, int, int]]:
 def part_keys(tokens: np.ndarray, classes: list[tuple[int, int, int, int]], percent: int) -> np.ndarray:
     """One key per part of a set, for its size class and the next if a linked set may be in it.
 
+    ``classes`` must reach up to the largest set that can link with this one.
     Parts with fewer tokens than the class asks for say little and are left
     out, empty ones too unless there are more of them than it allows for.
     """
@@ -118,8 +119,9 @@ def _shingle_rows(width: int, percent: int):
                 sizes, sets, keys = [], [], []
                 rows = offsets[low : high + 1]
                 for tokens in shingle_sets(data[rows[0] : rows[-1]], rows - rows[0], width):
-                    if len(tokens) > classes[-1][0]:
-                        classes = size_classes(percent, len(tokens))
+                    largest = 100 * len(tokens) // percent  # of the sets that this one can link with
+                    if largest > classes[-1][0]:
+                        classes = size_classes(percent, largest)
                     sizes.append(len(tokens))
                     sets.append(set_hash(tokens))
                     keys.append(part_keys(tokens, classes, percent))

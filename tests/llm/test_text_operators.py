@@ -68,6 +68,13 @@ def test_near_duplicates_of_repeated_ids_and_empty_tables(spark):
     assert jaccard_join.near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize(("percent", "sizes"), [(80, (5300, 5420)), (90, (12100, 12200))])
+def test_long_near_copies_in_separate_tasks_link(spark, percent, sizes):
+    tables = [spark.createDataFrame([(i, " ".join(f"w{k}" for k in range(n + 4)))], "doc_id long, text string").coalesce(1) for i, n in enumerate(sizes)]
+    found = jaccard_join.near_duplicates(tables[0].union(tables[1]), percent=percent)
+    assert sorted(found.collect()) == [(0, sizes[0], 0), (1, sizes[1], 0)]
+
+
 def test_token_ids_and_counts_match_the_libraries(spark):
     import tiktoken
     from tokenizers import Tokenizer
