@@ -2,10 +2,12 @@
 
 The standard library's parser streams tags and text; each block of text
 becomes one line with its number of characters and of tags. Menus, footers,
-adverts and the like are left out by what their elements say they are. The
-text-to-tag ratios of the remaining lines are smoothed with a Gaussian and
-split into two clusters; sections that hold a line of the upper cluster are
-the content, and they are returned whole.
+adverts and the like are left out by what their elements say they are. On
+pages that mark their content as article or main, all remaining text in those
+elements is returned and the ratios are not needed. On other pages the
+text-to-tag ratios are smoothed with a Gaussian and split into two clusters;
+the content runs from the first to the last line of the upper one, so only
+short lines before and after it, such as menus without a telling name, go.
 """
 
 from __future__ import annotations
@@ -37,24 +39,28 @@ SECTIONS = frozenset(["article", "main"])
 _WORDS = re.compile(r"[a-z]+")
 #: Weights of a line and its two neighbours on each side: a Gaussian of one line's width.
 KERNEL = [math.exp(-(k**2) / 2) for k in range(-2, 3)]
+#: Lines with as many characters a tag are prose, however long others are.
+PROSE = 25
+#: Clusters whose ratios differ by a smaller factor are not menus and prose.
+LEAST_FACTOR = 4
 
 
 class _Lines(HTMLParser):
-    """Collects (section, text, tags) for each block of text outside skipped elements."""
+    """Collects (section, text, tags, whether a title) for each block of text outside skipped elements."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int]] = []  # element, section
         self.skip_at: int | None = None
         self.section = self.sections = 0
-        self.lines: list[tuple[int, str, int]] = []
+        self.lines: list[tuple[int, str, int, bool]] = []
         self.text: list[str] = []
         self.tags = 1
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((self.section, text, self.tags))
+            self.lines.append((self.section, text, self.tags, any(tag == "h1" for tag, _ in self.open[-3:])))
             self.tags = 1
         self.text = []
 
@@ -116,36 +122,43 @@ class _Lines(HTMLParser):
             self.text.append(data)
 
 
-def _threshold(values: list[float]) -> float:
-    """Start of the upper of two clusters (one-dimensional k-means, started at the ends)."""
+def _least_ratio(ratios: list[float]) -> float:
+    """Where prose starts: between two clusters of the ratios' logarithms (k-means, started at the ends)."""
+    values = [math.log(r) for r in ratios]
     low, high = min(values), max(values)
-    while True:
+    while high - low >= math.log(LEAST_FACTOR):
         cut = (low + high) / 2
         below, above = [v for v in values if v < cut], [v for v in values if v >= cut]
-        if not below:
-            return low
         means = sum(below) / len(below), sum(above) / len(above)
         if means == (low, high):
-            return cut
+            return min(math.exp(cut), PROSE)
         low, high = means
+    return 0.0
+
+
+def _content(lines: list[tuple[int, str, int, bool]]) -> list[tuple[int, str, int, bool]]:
+    """The lines from the first to the last of prose, and from the title before them."""
+    ratios = [len(text) / tags for _, text, tags, _ in lines]
+    smooth = []
+    for i in range(len(lines)):
+        near = [(w, ratios[k]) for k, w in enumerate(KERNEL, i - 2) if 0 <= k < len(lines)]
+        smooth.append(sum(w * r for w, r in near) / sum(w for w, _ in near))
+    least = _least_ratio(smooth)
+    prose = [i for i, ratio in enumerate(smooth) if ratio >= least]
+    first = max((i for i in range(prose[0]) if lines[i][3]), default=prose[0])
+    return lines[first : prose[-1] + 1]
 
 
 def main_text(html: str) -> str:
-    """The text of a page's content sections, blocks joined by one space."""
+    """The text of a page's content, blocks joined by one space."""
     parser = _Lines()
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = parser.lines
-    if not lines:
-        return ""
-    ratios = [0.0, 0.0, *(len(text) / tags for _, text, tags in lines), 0.0, 0.0]
-    smooth = [sum(w * ratios[i + k] for k, w in enumerate(KERNEL)) for i in range(len(lines))]
-    cut = _threshold(smooth)
-    content = {line[0] for line, ratio in zip(lines, smooth) if ratio >= cut}
-    if content - {0}:
-        content.discard(0)  # text outside the articles of a page that marks them
-    return " ".join(text for section, text, _ in lines if section in content)
+    lines = [line for line in parser.lines if line[0]]
+    if not lines and parser.lines:
+        lines = _content(parser.lines)
+    return " ".join(line[1] for line in lines)
 
 
 def _extract(html_col: str):

@@ -159,6 +159,23 @@ def test_main_text_of_pages(spark):
     assert sorted(texts) == sorted((i, t, len(t)) for i, t in want)
 
 
+def test_main_text_keeps_every_marked_section():
+    for sizes in ([200, 100], [150, 1500, 150, 150]):
+        texts = ["x" * n for n in sizes]
+        assert html_text.main_text("".join(f"<article><p>{t}</p></article>" for t in texts)) == " ".join(texts)
+    assert html_text.main_text(f"<main><h1>Title</h1><p>Lead</p><article><p>{'x' * 900}</p></article></main>") == f"Title Lead {'x' * 900}"
+
+
+def test_main_text_without_marked_sections():
+    menu = "<ul>" + "<li><a href=1>Go</a></li>" * 8 + "</ul>"
+    texts = ["Title", "By A", "May", "News", "x" * 1500, "y" * 150, *["Item"] * 9, "z" * 150]
+    body = f"<h1>{texts[0]}</h1>" + "".join(f"<p>{t}</p>" for t in texts[1:])
+    assert html_text.main_text(body) == " ".join(texts)
+    found = html_text.main_text(menu + body + menu)
+    assert found.startswith("Title By A") and " ".join(texts) in found and found.count("Go") <= 2
+    assert html_text.main_text("<p>Short line</p><p>A second line</p><p>End</p>") == "Short line A second line End"
+
+
 def test_languages_of_held_out_sentences(spark):
     words = {"aa": "kala muna tiro sape".split(), "bb": "grzt vlkn strm pfng".split()}
     rng = random.Random(1)
