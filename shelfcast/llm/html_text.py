@@ -37,6 +37,11 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("a abbr b bdi bdo br cite code data dfn em font i img kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 SECTIONS = frozenset(["article", "main"])
 _WORDS = re.compile(r"[a-z]+")
+#: Names such as has-sidebar tell what is around an element, not what it is.
+_AROUND = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
+#: Where text stands: outside articles, in one, in one within an element named like a menu
+#: or advert, elsewhere in such an element, or in one that is never content.
+OUTSIDE, MARKED, ASIDE, NAMED, NEVER = range(5)
 #: Weights of a line and its two neighbours on each side: a Gaussian of one line's width.
 KERNEL = [math.exp(-(k**2) / 2) for k in range(-2, 3)]
 #: Lines with as many characters a tag are prose, however long others are.
@@ -46,13 +51,12 @@ LEAST_FACTOR = 4
 
 
 class _Lines(HTMLParser):
-    """Collects (section, text, tags, whether a title) for each block of text outside skipped elements."""
+    """Collects (place, text, tags, whether a title) for each block of text outside skipped elements."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int]] = []  # element, section
-        self.skip_at: int | None = None
-        self.section = self.sections = 0
+        self.open: list[tuple[str, int]] = []  # element, place around it
+        self.place = OUTSIDE
         self.lines: list[tuple[int, str, int, bool]] = []
         self.text: list[str] = []
         self.tags = 1
@@ -60,24 +64,27 @@ class _Lines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((self.section, text, self.tags, any(tag == "h1" for tag, _ in self.open[-3:])))
+            self.lines.append((self.place, text, self.tags, any(tag == "h1" for tag, _ in self.open[-3:])))
             self.tags = 1
         self.text = []
 
-    def _skips(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in SKIPPED or tag == "header" and not self.section:
-            return True
-        if tag in ("html", "body") or tag in SECTIONS:
-            return False
+    def _place_in(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        if self.place == NEVER or tag in SKIPPED or tag == "header" and self.place not in (MARKED, ASIDE):
+            return NEVER
+        if tag in SECTIONS:
+            return ASIDE if tag == "article" and self.place in (ASIDE, NAMED) else MARKED
+        if tag in ("html", "body"):
+            return self.place
+        place = self.place
         for name, value in attrs:
             if name == "hidden" or name == "aria-hidden" and value == "true":
-                return True
-            if name in ("class", "id", "role") and value and not SKIPPED_WORDS.isdisjoint(_WORDS.findall(value.lower())):
-                return True
-        return False
+                return NEVER
+            if name in ("class", "id", "role") and value and not SKIPPED_WORDS.isdisjoint(_WORDS.findall(_AROUND.sub("", value.lower()))):
+                place = NAMED
+        return place
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.skip_at is None:
+        if self.place < NAMED:
             self.tags += 1
             if tag not in INLINE:
                 self.end_line()
@@ -85,14 +92,11 @@ class _Lines(HTMLParser):
                 self.text.append(" ")
         if tag in VOID:
             return
-        self.open.append((tag, self.section))
-        if self.skip_at is None:
-            if self._skips(tag, attrs):
-                self.end_line()
-                self.skip_at = len(self.open) - 1
-            elif tag in SECTIONS:
-                self.sections += 1
-                self.section = self.sections
+        self.open.append((tag, self.place))
+        place = self._place_in(tag, attrs)
+        if place != self.place:
+            self.end_line()
+            self.place = place
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -100,7 +104,7 @@ class _Lines(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skip_at is None:
+        if self.place < NAMED:
             self.tags += 1
             if tag not in INLINE:
                 self.end_line()
@@ -112,13 +116,13 @@ class _Lines(HTMLParser):
             at -= 1
         if at < 0:
             return
-        self.section = self.open[at][1] if self.skip_at is None or at <= self.skip_at else self.section
+        if self.open[at][1] != self.place:
+            self.end_line()
+            self.place = self.open[at][1]
         del self.open[at:]
-        if self.skip_at is not None and self.skip_at >= at:
-            self.skip_at = None
 
     def handle_data(self, data: str) -> None:
-        if self.skip_at is None:
+        if self.place < NAMED:
             self.text.append(data)
 
 
@@ -150,15 +154,23 @@ def _content(lines: list[tuple[int, str, int, bool]]) -> list[tuple[int, str, in
 
 
 def main_text(html: str) -> str:
-    """The text of a page's content, blocks joined by one space."""
+    """The text of a page's content, blocks joined by one space.
+
+    Articles within elements named like menus or adverts are mostly comments
+    and teasers. They count only if the page marks no others, and they hold
+    more text than the rest of it.
+    """
     parser = _Lines()
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = [line for line in parser.lines if line[0]]
-    if not lines and parser.lines:
-        lines = _content(parser.lines)
-    return " ".join(line[1] for line in lines)
+    places: list[list] = [[], [], []]
+    for line in parser.lines:
+        places[line[0]].append(line)
+    if places[OUTSIDE] and not places[MARKED]:
+        places[OUTSIDE] = _content(places[OUTSIDE])
+    outside, marked, aside = (" ".join(line[1] for line in lines) for lines in places)
+    return marked or max(outside, aside, key=len)
 
 
 def _extract(html_col: str):

@@ -176,6 +176,16 @@ def test_main_text_without_marked_sections():
     assert html_text.main_text("<p>Short line</p><p>A second line</p><p>End</p>") == "Short line A second line End"
 
 
+def test_main_text_within_elements_named_after_the_layout():
+    article = "<article><p>The text of the article.</article>"
+    for name in ("layout has-sidebar", "no-sidebar", "sidebar-layout", "sidebar"):
+        for inner in (article, article.replace("article>", "main>")):
+            assert html_text.main_text(f"<div class='{name}'><div class=menu>Home</div>{inner}</div><p>End</p>") == "The text of the article."
+    comments = "<div id=comments><article>A long comment by a reader of the article.</article></div>"
+    assert html_text.main_text(f"<div class=no-sidebar>{article}{comments}</div>") == "The text of the article."
+    assert html_text.main_text(f"<main><h1>Title</h1><div class='has-sidebar'>{article}</div></main>") == "Title The text of the article."
+
+
 def test_languages_of_held_out_sentences(spark):
     words = {"aa": "kala muna tiro sape".split(), "bb": "grzt vlkn strm pfng".split()}
     rng = random.Random(1)
