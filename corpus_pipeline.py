@@ -35,10 +35,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the document with the smallest id of each group of near duplicates.
 
     Documents link when they share four fifths of their five-word shingles.
+    A document is known by its id and text, so different texts under one id
+    or without an id stay. Those without an id come last in a group.
     """
-    groups = jaccard_join.near_duplicates(docs, width=5, percent=80)
-    kept = groups.where("doc_id = component_id or component_id is null").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    keyed = docs.withColumn("document_key", key)
+    groups = jaccard_join.near_duplicates(keyed, id_col="document_key", width=5, percent=80)
+    kept = groups.where("document_key = component_id").select("document_key").distinct()
+    return keyed.join(kept, "document_key", "left_semi").dropDuplicates(["document_key"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

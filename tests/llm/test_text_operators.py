@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shelfcast.llm import byte_bpe, decontaminate, html_text, jaccard_join, language, quality, token_counts
 from shelfcast.llm.pieces import split_pieces, tokenizer_path
 
@@ -75,6 +76,13 @@ def test_long_near_copies_in_separate_tasks_link(spark, percent, sizes):
     assert sorted(found.collect()) == [(0, sizes[0], 0), (1, sizes[1], 0)]
 
 
+def test_one_document_stays_of_each_group_whatever_its_id(spark):
+    first, second, third, fourth = (" ".join(VOCABULARY[i : i + 50]) for i in range(0, 200, 50))
+    rows = [(7, first), (7, first), (7, second), (9, first + " end"), (None, first), (None, third), (None, third), (None, fourth)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(7, first), (7, second), (None, third), (None, fourth)], key=str)
+
+
 def test_token_ids_and_counts_match_the_libraries(spark):
     import tiktoken
     from tokenizers import Tokenizer
