@@ -62,13 +62,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     or all words of a shorter one. Returns one row per row of ``docs``: its
     columns, n_words long, n_hit long (words inside any passage) and item_ids
     (array<string>, sorted; the items with a passage in the text). Null and empty
-    texts have no words and no items; items without words or id match nothing.
+    texts have no words and no items; items without words match nothing. Words
+    in passages of items without an id count as hit, but add no item.
     Input columns with these names are replaced.
     """
     docs = docs.drop("n_words", "n_hit", "item_ids")
     key = [F.xxhash64(id_col, text_col).alias("key")]
     corpus = docs.select(*key, words(F.col(text_col)).alias("words"))
-    items = stored(benchmark.where(F.col(item_col).isNotNull()).select(F.col(item_col).cast("string").alias("item"), words(F.col(text_col)).alias("words")).where("size(words) > 0"), "benchmark-words")
+    items = stored(benchmark.select(F.col(item_col).cast("string").alias("item"), words(F.col(text_col)).alias("words")).where("size(words) > 0"), "benchmark-words")
 
     prints = _with_run_hashes(items, window).select(F.explode(_fingerprints(window)).alias("print")).distinct()
     found = _with_run_hashes(corpus, window).select("key", F.explode(_fingerprints(window)).alias("print"))

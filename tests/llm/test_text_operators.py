@@ -151,6 +151,13 @@ def test_contamination_matches_a_scan(spark, short_items):
     assert nothing.agg(F.sum("n_hit")).first()[0] == 0
 
 
+def test_passages_of_items_without_an_id_count_as_hit(spark):
+    passage = " ".join(VOCABULARY[:15])
+    items = spark.createDataFrame([(None, passage), (None, "x y"), (1, "z")], "item_id long, text string")
+    found = decontaminate.find_contamination(documents(spark, [f"a {passage} b", "a x y z"]), items)
+    assert {r.doc_id: (r.n_hit, r.item_ids) for r in found.collect()} == {0: (15, []), 1: (3, ["1"])}
+
+
 def test_main_text_of_pages(spark):
     article = "<article><h1>Title &amp; more</h1><p>First <b>bold</b>\n words<br>next<p>Second.</article>"
     page = (
