@@ -2,6 +2,6 @@
 
 Each module holds one operator with a ``DataFrame -> DataFrame`` interface;
 ``queries`` applies them to the tables of a corpus folder (``documents``,
-``pages``, ``benchmark``, ``embeddings``, ``labels``). Nothing outside this
+``pages``, ``benchmark``, ``embeddings``, ``labels``, ``conversations``). Nothing outside this
 subpackage imports it.
 """

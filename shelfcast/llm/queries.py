@@ -7,11 +7,14 @@ and its companions, works on whole tables, and returns one row per input row
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import byte_bpe, decontaminate, html_text, jaccard_join, language, quality, sharding, token_counts, top_k, warc
+from shelfcast.llm import byte_bpe, decontaminate, html_text, jaccard_join, language, quality, sharding, token_counts, top_k, vector_codes, warc
 from shelfcast.llm.pieces import tokenizer_path
+from shelfcast.llm.storage import stored
 from shelfcast.session import new_run_dir
 
 
@@ -115,3 +118,20 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return both.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), byte_bpe.ids_digest().alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+#: With more labels than this their sums are not broadcast.
+FEW_LABELS = 10_000
+
+
+def vector_codes_with_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """A 16-byte code for every vector, with its error and that of all vectors of its label."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "label", "embedding")
+    codes, codebooks = vector_codes.compress_vectors(vectors)
+    codes = stored(codes, "vector-codes")
+    sums = stored(codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    sums = F.broadcast(sums) if sums.count() <= FEW_LABELS else sums
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(sums, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
