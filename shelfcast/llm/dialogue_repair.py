@@ -3,9 +3,9 @@
 A repaired conversation is empty, or an optional system turn followed by pairs
 of a user's and an assistant's turn. The cheapest edits that lead there are
 found by depth-first branch and bound: an explicit stack of partial edits, a
-lower bound on what the remaining turns cost, the best complete edits so far,
-and a table of the least cost at which each (turn, last role) was reached,
-which rules out all worse ways to get there.
+lower bound on what the remaining turns cost if the conversation might end
+anywhere, the best complete edits so far, and a table of the least cost at which
+each (turn, last role) was reached, which rules out all worse ways to get there.
 
 Long conversations are cut into segments that tasks solve side by side, once
 for every role they may start and end on; the segments' answers are then
@@ -15,6 +15,7 @@ shuffled once and streamed past the edits.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,6 +31,8 @@ REROLE_COST, DELETE_COST, INSERT_COST, TRUNCATED_COST = 3, 4, 3, 3
 #: Roles by their initial, and which may follow which; "" stands for the start.
 ROLES = {"s": "system", "u": "user", "a": "assistant"}
 FOLLOWS = {"": "su", "s": "u", "u": "a", "a": "u"}
+#: Which may come at any time later, the state itself included.
+LEADS_TO = {"": ("", "s", "u", "a"), "s": ("s", "u", "a"), "u": ("u", "a"), "a": ("u", "a")}
 #: A conversation may end after these.
 COMPLETE = ("", "a")
 
@@ -38,7 +41,7 @@ SPACES = " \t\n\x0b\x0c\r"
 SOUND, TRUNCATED, BLANK, DUPLICATE = range(4)
 
 #: Turns of a segment.
-SEGMENT = 256
+SEGMENT = 1024
 
 REPORT = "gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string"
 _WAYS = "array<struct<start:string,stop:string,cost:long,audit:string>>"
@@ -53,50 +56,54 @@ def _edits(turn: Turn, state: str) -> list[tuple[str, str, int]]:
     if fault >= BLANK:
         return [(DELETE, state, DELETE_COST)]
     extra = TRUNCATED_COST if fault == TRUNCATED else 0
-    found = [(REROLE, "a" if state == "u" else "u", REROLE_COST + extra)]
+    found = [(REROLE, _inserted(state), REROLE_COST + extra)]
     if role and role in FOLLOWS[state]:
         found.append((KEEP, role, extra))
     return [*found, (DELETE, state, DELETE_COST)]
 
 
-def _reachable_cost(turns: list[Turn], state: str, stops: tuple[str, ...]) -> int:
-    """The cost of edits chosen turn by turn: no optimum is above it."""
-    cost = 0
-    for turn in turns:
-        _, state, more = min(_edits(turn, state), key=lambda e: e[2])
-        cost += more
-    for _ in range(3):
-        if state in stops:
-            return cost
-        state, cost = "a" if state == "u" else "u", cost + INSERT_COST
-    return DELETE_COST * len(turns) + 2 * INSERT_COST
+def least_costs(turns: list[Turn]) -> list[dict[str, int]]:
+    """For each turn and role before it, what it and all later turns cost at least, wherever they may end."""
+    least = [dict.fromkeys(FOLLOWS, 0)]
+    for turn in reversed(turns):
+        after = least[-1]
+        now = {state: min(more + after[found] for _, found, more in _edits(turn, state)) for state in FOLLOWS}
+        for _ in range(2):
+            now = {state: min(cost, INSERT_COST + now[_inserted(state)]) for state, cost in now.items()}
+        least.append(now)
+    return least[::-1]
 
 
-def cheapest_edits(turns: list[Turn], start: str = "", stops: tuple[str, ...] = COMPLETE) -> tuple[int, str] | None:
+def _inserted(state: str) -> str:
+    """The role that an inserted turn has after ``state``."""
+    return "a" if state == "u" else "u"
+
+
+def cheapest_edits(turns: list[Turn], start: str = "", stops: tuple[str, ...] = COMPLETE, least: list[dict[str, int]] | None = None) -> tuple[int, str] | None:
     """The least (cost, edits) that lead from ``start`` over all turns to one of ``stops``.
 
     A turn is its role's initial ("" if no role) and its fault. Of equally
     cheap edits the first in text order wins. None if no edits lead there.
+    ``least`` can be given if it is known from another search.
 
     Edits are tried in text order. So of two equally cheap ways to one place
     the first found is the better one, and only a cheaper one opens it again.
     """
-    least = [0]
-    for role, fault in reversed(turns):
-        least.append(least[-1] + (DELETE_COST if fault >= BLANK else (0 if role else REROLE_COST) if fault == SOUND else TRUNCATED_COST))
-    least.reverse()
-    best, limit = None, _reachable_cost(turns, start, stops) + 1
+    least = least or least_costs(turns)
+    on_the_way = {state for state in FOLLOWS if any(stop in LEADS_TO[state] for stop in stops)}
+    # Two inserted turns at the end lead from any role to a user's or an assistant's turn.
+    best, limit = None, least[0][start] + 2 * INSERT_COST + 1 if {"u", "a"} & set(stops) else math.inf
     reached: dict[tuple[int, str], int] = {}
     stack = [(0, start, 0, "")]
     while stack:
         i, state, cost, audit = stack.pop()
-        if cost + least[i] >= limit or cost >= reached.get((i, state), limit):
+        if state not in on_the_way or cost + least[i][state] >= limit or cost >= reached.get((i, state), math.inf):
             continue
         reached[i, state] = cost
         if i == len(turns) and state in stops:
             best, limit = (cost, audit), cost
             continue
-        options = [(INSERT, "a" if state == "u" else "u", INSERT_COST)]
+        options = [(INSERT, _inserted(state), INSERT_COST)]
         if i < len(turns):
             options += _edits(turns[i], state)
         for edit, after, more in sorted(options, reverse=True):
@@ -108,10 +115,10 @@ def _solved(turns: list[Turn], numbers: list[int | None], opens: bool, closes: b
     """What a conversation's other segments and its report need to know of a segment."""
     known = [x for x in numbers if x is not None]
     roles, faults = [t[0] for t in turns], [t[1] for t in turns]
-    ways = []
+    ways, least = [], least_costs(turns)
     for start in ("",) if opens else FOLLOWS:
         for stops in (COMPLETE,) if closes else [(s,) for s in FOLLOWS]:
-            if found := cheapest_edits(turns, start, stops):
+            if found := cheapest_edits(turns, start, stops, least):
                 ways.append({"start": start, "stop": stops[-1], "cost": found[0], "audit": found[1]})
     return {
         "low": min(known, default=None), "high": max(known, default=None), "turns": len(set(known)),

@@ -49,6 +49,7 @@ def test_long_conversation_is_solved_in_segments(spark, monkeypatch):
     rows = [(7, i // 2 * 3, rng.choice(["user", "assistant", "system", "tool"]), f"{rng.randint(0, 400)} {rng.choice('.!,')}") for i in range(900)]
     rows = sorted(set(rows), key=lambda r: r[1])
     data = spark.createDataFrame([(*r, 1, "x") for r in rows], ROWS)
+    monkeypatch.setattr(repair, "SEGMENT", 60)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         found = repair.repair_conversations(data).collect()
@@ -61,7 +62,6 @@ def test_long_conversation_is_solved_in_segments(spark, monkeypatch):
         fault = repair.DUPLICATE if (r.role, r.text) in seen else repair.TRUNCATED if r.text[-1] == "," else repair.SOUND
         seen.add((r.role, r.text))
         turns.append((r.role[0] if r.role[0] in "sua" else "", fault))
-    monkeypatch.setattr(repair, "SEGMENT", 10**6)
     assert (report.cost, report.audit) == repair.cheapest_edits(turns)
     assert report.truncated == sum(f == repair.TRUNCATED for _, f in turns) and report.duplicate == sum(f == repair.DUPLICATE for _, f in turns)
     assert report.illegal == sum(a + b not in ("su", "ua", "au") for (a, _), (b, _) in zip(turns, turns[1:]))
