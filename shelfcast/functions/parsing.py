@@ -21,7 +21,7 @@ PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Day-first date with one separator used twice (d/M/yyyy or d-M-yyyy),
 # or an ISO-ordered yyyy-M-d date; either may carry " H:mm" or " H:mm:ss".
 _TIME = r"( [0-9]{1,2}:[0-5][0-9](:[0-5][0-9])?)?\z"
-DAY_FIRST_DATE = r"^[0-9]{1,2}([/-])[0-9]{1,2}\1[0-9]{4}" + _TIME
+DAY_FIRST_DATE = r"^([0-9]{1,2})([/-])([0-9]{1,2})\2([0-9]{4})" + _TIME
 YEAR_FIRST_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}" + _TIME
 
 
@@ -31,9 +31,8 @@ def missing_to_null(col: Column) -> Column:
 
 
 def parse_number(col: Column) -> Column:
-    """Double from a plain decimal text; null for anything else."""
-    text = missing_to_null(col)
-    return F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
+    """Double from a plain decimal text; null for anything else, missing values included."""
+    return F.when(col.rlike(PLAIN_NUMBER), col.try_cast("double"))
 
 
 def parse_sale_timestamp(col: Column) -> Column:
@@ -41,22 +40,9 @@ def parse_sale_timestamp(col: Column) -> Column:
 
     Impossible dates and times (31/02, 25:00) and any other layout give null.
     The value depends on the text alone, never on the session time zone.
+
+    The expression is kept short: filters repeat it in the generated code, and
+    the JVM only interprets methods of more than 8,000 bytes.
     """
-    text = missing_to_null(col)
-    parts = F.regexp_extract_all(text, F.lit("[0-9]+"), 0)
-
-    def part(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i)).cast("int")
-
-    day_first = text.rlike(DAY_FIRST_DATE)
-    year_first = text.rlike(YEAR_FIRST_DATE)
-    year = F.when(day_first, part(3)).when(year_first, part(1))
-    day = F.when(day_first, part(1)).when(year_first, part(3))
-    return F.try_make_timestamp_ntz(
-        years=year,
-        months=part(2),
-        days=day,
-        hours=F.coalesce(part(4), F.lit(0)),
-        mins=F.coalesce(part(5), F.lit(0)),
-        secs=F.coalesce(part(6), F.lit(0)).cast("decimal(8,6)"),
-    )
+    year_first = F.regexp_replace(col, DAY_FIRST_DATE, "$4-$3-$1$5")
+    return F.when(year_first.rlike(YEAR_FIRST_DATE), year_first.try_cast("timestamp_ntz"))
