@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import iso_date_text
-from shelfcast.operators.risk import HEALTHY, MARKDOWN_CLEAR, REORDER_NOW, WATCH_VOLATILE
+from shelfcast.operators.risk import HEALTHY, MARKDOWN_CLEAR, REORDER_NOW, WATCH_VOLATILE, score_positions
 
 STOCKOUT_RISK = "STOCKOUT_RISK"
 SLOW_MOVER = "SLOW_MOVER"
@@ -102,6 +102,33 @@ def category_impact(risk: DataFrame) -> DataFrame:
     )
 
 
+def risk_scenarios(position: DataFrame, demands: DataFrame, flags: DataFrame, lead_times: list[int], multipliers: list[float]) -> DataFrame:
+    """Actions, money at risk and agreement with planner labels under each assumption.
+
+    One row per lead time and overstock multiplier. ``demands`` comes from
+    :func:`~shelfcast.operators.risk.lead_time_demands` for ``lead_times``.
+    Positions are joined once; each task scores them under all assumptions and
+    sends one row per assumption. Recall is as in :func:`flag_recall` for whole
+    label sets; precision is the share of SKUs with an action that planners
+    labelled. Both are 0 where nothing can be divided by.
+    """
+    pairs = [(i, n, m) for i, n in enumerate(lead_times) for m in multipliers]
+    assumed = F.array(*[F.struct(F.lit(i).alias("at"), F.lit(n).alias("lead_time_weeks"), F.lit(float(m)).alias("overstock_multiplier")) for i, n, m in pairs])
+    labels = sku_flag_sets(flags).select("sku_id", "flag")
+    joined = position.drop("forecast_lead_time").join(demands, "sku_id", "left").join(labels, "sku_id", "left")
+    each = joined.select("*", F.inline(assumed)).withColumn("forecast_lead_time", F.coalesce(F.get("lead_time_demands", F.col("at")), F.lit(0.0)))
+    keys = ["lead_time_weeks", "overstock_multiplier"]
+    scored = score_positions(each, F.col("overstock_multiplier"), [*keys, "flag"])
+    ratios = []
+    for name, (label, action) in zip(("stockout", "slow_mover"), LABEL_ACTIONS):
+        flagged, caught = F.col("flag") == label, F.col("action").isin(action, WATCH_VOLATILE)
+        for ratio, among in (("recall", flagged), ("precision", caught)):
+            share = F.try_divide(F.count_if(flagged & caught), F.count_if(among))
+            ratios.append(F.coalesce(share, F.lit(0.0)).alias(f"{name}_{ratio}"))
+    money = [F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("sales_at_risk", "locked_capital")]
+    return scored.groupBy(*keys).agg(*_action_counts(), *money, *ratios)
+
+
 def quality_summary(
     raw_sales: DataFrame,
     clean: DataFrame,

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.calendar import add_weeks, calendar_parts, week_start
+from shelfcast.functions.calendar import add_weeks, calendar_parts, week_start, weeks_between
 from shelfcast.operators.indexing import dense_codes
 from shelfcast.operators.skew import replicated_left_join
 from shelfcast.sources.schemas import CODED_COLUMNS
@@ -111,21 +111,36 @@ def encode_skus(sku_master: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
+def fill_weeks(rows: DataFrame, entries: str, bounds: Column) -> DataFrame:
+    """Lay out each row over all calendar weeks; adds ``week`` and ``sale``.
+
+    ``entries`` is an array of ``struct(week, sale)`` with at most one entry per
+    calendar week, in any order; it is dropped. ``sale`` is null in all other
+    weeks. Each entry is followed by the weeks up to the next one, so the work
+    grows with the number of weeks, not with its square.
+    """
+    kind = rows.schema[entries].dataType
+    opening = F.array(F.struct(bounds["first"].alias("week"), F.lit(None).cast(kind.elementType["sale"].dataType).alias("sale")))
+    marks = F.concat(opening, F.coalesce(F.sort_array(F.col(entries)), F.array().cast(kind)))
+    spans = F.arrays_zip(marks, F.slice(marks, F.lit(2), F.size(marks)))
+    others = [c for c in rows.columns if c != entries]
+    spread = rows.select(*others, F.explode(spans).alias("_span"))
+    start, until = F.col("_span")["0"]["week"], F.coalesce(F.col("_span")["1"]["week"], add_weeks(bounds["last"], 1))
+    weeks = F.when(until > start, F.sequence(start, F.date_add(until, -7), F.expr("INTERVAL 7 DAYS")))
+    return spread.select("*", F.explode(weeks).alias("week")).select(*others, "week", F.when(F.col("week") == start, F.col("_span")["0"]["sale"]).alias("sale"))
+
+
 def _densified(weekly: DataFrame, sku_master: DataFrame, extra: list[str]) -> DataFrame:
     """One row per master SKU and calendar week, partitioned by SKU.
 
-    A SKU has at most one entry per calendar week, which bounds its map of sales.
+    A SKU has at most one entry per calendar week, which bounds its list of sales.
     """
+    bounds = calendar_bounds(weekly)
     sales = F.struct("units_sold", "revenue", "avg_price", "promo_rate")
-    sold = weekly.groupBy("sku_id").agg(F.map_from_entries(F.collect_list(F.struct("week", sales))).alias("_sold"))
-    spine = (
-        sku_master.select("sku_id", *SKU_ATTRIBUTES, *extra)
-        .repartition("sku_id")
-        .join(sold, "sku_id", "left")
-        .select("*", F.posexplode(week_sequence(calendar_bounds(weekly))).alias("t", "week"))
-    )
-    of_week = F.try_element_at("_sold", F.col("week"))
-    return spine.select(
+    sold = weekly.groupBy("sku_id").agg(F.collect_list(F.struct("week", sales.alias("sale"))).alias("_sold"))
+    spine = sku_master.select("sku_id", *SKU_ATTRIBUTES, *extra).repartition("sku_id").join(sold, "sku_id", "left").withColumn("_first", bounds["first"])
+    of_week = F.col("sale")
+    return fill_weeks(spine, "_sold", bounds).select(
         "sku_id",
         "week",
         F.coalesce(of_week["units_sold"], F.lit(0.0)).alias("units_sold"),
@@ -134,7 +149,7 @@ def _densified(weekly: DataFrame, sku_master: DataFrame, extra: list[str]) -> Da
         F.coalesce(of_week["promo_rate"], F.lit(0.0)).alias("promo_rate"),
         *SKU_ATTRIBUTES,
         *extra,
-        F.col("t").cast("int").alias("t"),
+        weeks_between(F.col("_first"), F.col("week")).alias("t"),
     )
 
 

@@ -23,6 +23,10 @@ QUEUE_COLUMNS = [
     "sku_id", "sku_name", "category", "stock_on_hand", "forecast_lead_time", "forecast_8w",
     "risk_level", "action", "reorder_qty", "sales_at_risk", "locked_capital",
 ]
+CARD_COLUMNS = [
+    "sku_id", "sku_name", "category", "action", "risk_level", "reorder_qty",
+    "stock_on_hand", "coverage_weeks", "sales_at_risk", "locked_capital",
+]
 GRID_COLUMNS = [
     "sku_id", "sku_name", "category", "forecast_lead_time", "stock_on_hand",
     "sales_at_risk", "action", "forecast_8w", "coverage_weeks",
@@ -106,6 +110,26 @@ def actual_vs_forecast(actuals: DataFrame, forecast: DataFrame) -> DataFrame:
     return left.unionByName(right)
 
 
+def planning_cards(risk: DataFrame, panel: DataFrame, forecast: DataFrame, weeks: int = RECENT_WEEKS) -> DataFrame:
+    """One card per risk row: its action and money at risk, recent demand and forecast.
+
+    ``actuals`` holds the latest ``weeks`` panel weeks and ``forecast`` all
+    forecast weeks, both in order and empty without rows. Each list is gathered
+    per SKU, so its length is bounded by the weeks.
+    """
+
+    def listed(rows: DataFrame, value: str, name: str) -> DataFrame:
+        entries = F.sort_array(F.collect_list(F.struct("week", value)))
+        return rows.groupBy("sku_id").agg(entries.alias(name))
+
+    recent = recent_actuals(panel, panel.select(F.max("week")).scalar(), weeks)
+    lists = (listed(recent, "actual", "actuals"), listed(forecast, "forecast_units", "forecast"))
+    cards = risk.select(*CARD_COLUMNS)
+    for entries in lists:
+        cards = cards.join(entries, "sku_id", "left")
+    return cards.select(*CARD_COLUMNS, *[F.coalesce(e.columns[1], F.array().cast(e.schema[1].dataType)).alias(e.columns[1]) for e in lists])
+
+
 def service_health(risk: DataFrame) -> DataFrame:
     """Status of the scoring service and how many SKUs it can score."""
     return risk.agg(F.lit("ok").alias("status"), F.count_distinct("sku_id").alias("skus"))

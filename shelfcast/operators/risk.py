@@ -85,9 +85,12 @@ def inventory_position(sku_master: DataFrame, inventory: DataFrame, forecast: Da
     )
 
 
-def score_positions(position: DataFrame, multiplier: float = OVERSTOCK_MULTIPLIER) -> DataFrame:
+def score_positions(position: DataFrame, multiplier: float | Column = OVERSTOCK_MULTIPLIER, keys: list[str] | None = None) -> DataFrame:
     """Gaps, action, risk level, money at risk and reorder quantity.
 
+    ``multiplier`` may be a column of ``position``; ``keys`` names further
+    columns of it to keep, in front.
+
     * ``stockout_gap = stock - (lead-time demand + safety stock)``; stockout
       when negative;
     * ``overstock_units = stock - multiplier x horizon demand``; overstock
@@ -99,11 +102,12 @@ def score_positions(position: DataFrame, multiplier: float = OVERSTOCK_MULTIPLIE
     """
     stock, f8 = F.col("stock_on_hand"), F.col("forecast_8w")
     gap = stock - (F.col("forecast_lead_time") + F.col("safety_stock"))
-    over = stock - F.lit(multiplier) * f8
+    factor = multiplier if isinstance(multiplier, Column) else F.lit(multiplier)
+    over = stock - factor * f8
     coverage = F.when(f8 > 0, stock / f8).otherwise(F.lit(float("inf")))
     scored = position.withColumns({"stockout_gap": gap, "overstock_units": over, "coverage_weeks": coverage})
     stockout = F.col("stockout_gap") < 0
-    overstock = (F.col("overstock_units") > 0) & (F.col("coverage_weeks") > F.lit(multiplier))
+    overstock = (F.col("overstock_units") > 0) & (F.col("coverage_weeks") > factor)
     action = (
         F.when(stockout & overstock, F.lit(WATCH_VOLATILE))
         .when(stockout, F.lit(REORDER_NOW))
@@ -122,7 +126,7 @@ def score_positions(position: DataFrame, multiplier: float = OVERSTOCK_MULTIPLIE
                 "reorder_qty": F.bround(shortfall, 0).cast("long"),
             }
         )
-        .select(*RISK_COLUMNS)
+        .select(*(keys or []), *RISK_COLUMNS)
     )
 
 
@@ -151,3 +155,10 @@ def score_risk(
     """Risk rows for every master SKU (unordered; see :func:`risk_order`)."""
     position = inventory_position(sku_master, inventory, forecast, lead_time_weeks)
     return score_positions(position, overstock_multiplier)
+
+
+def lead_time_demands(forecast: DataFrame, lead_times: list[int]) -> DataFrame:
+    """Per SKU: the forecast over each lead time, as an array in the order given."""
+    first = forecast.select(F.min("week")).scalar()
+    within = [F.coalesce(F.sum(F.when(F.col("week") <= add_weeks(first, n - 1), F.col("forecast_units"))), F.lit(0.0)) for n in lead_times]
+    return forecast.groupBy("sku_id").agg(F.array(*within).alias("lead_time_demands"))

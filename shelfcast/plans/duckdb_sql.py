@@ -472,6 +472,108 @@ LOAD_PROMOTIONS_SQL = (
 LOAD_INVENTORY_SNAPSHOT_SQL = "SELECT sku_id, store_id, stock_on_hand, reorder_point, safety_stock FROM inventory_snapshot"
 LOAD_INVENTORY_FLAGS_SQL = "SELECT sku_id, flag FROM sku_inventory_flags"
 
+_EXPORT = "date, sku_id, store_id, quantity, unit_price, total_value, discount_pct, promo_id, promo_flag"
+IMPORT_SALES_CSV_SQL = _with(
+    CLEAN_CTE,
+    f"""
+SELECT date, sku_id, store_id, quantity, unit_price,
+  coalesce(total_value, quantity * unit_price * (1 - discount_pct / 100)) AS total_value, discount_pct, promo_id, promo_flag
+FROM (SELECT DISTINCT {_EXPORT} FROM converted WHERE date IS NOT NULL AND sku_id IS NOT NULL AND store_id IS NOT NULL)""",
+)
+SKU_PLANNING_CARDS_SQL = _with(
+    RISK_CTE,
+    """
+SELECT r.sku_id, sku_name, category, action, risk_level, reorder_qty, stock_on_hand, coverage_weeks, sales_at_risk, locked_capital,
+  (SELECT coalesce(list({'week': p.week, 'actual': p.units_sold} ORDER BY p.week), []) FROM panel p
+   WHERE p.sku_id = r.sku_id AND p.week > (SELECT last_week FROM panel_bounds) - 280) AS actuals,
+  (SELECT list({'week': f.week, 'forecast_units': f.forecast_units} ORDER BY f.week) FROM seasonal f WHERE f.sku_id = r.sku_id) AS forecast
+FROM risk r""",
+)
+
+STORE_CTE = FORECAST_CTE + """,
+pairs AS (
+  SELECT sku_id, store_id FROM (SELECT sku_id, store_id FROM clean_lines UNION SELECT sku_id, store_id FROM inventory_snapshot)
+  WHERE sku_id IN (SELECT sku_id FROM sku_master)
+),
+store_weeks AS (
+  SELECT sku_id, store_id, CAST(date_trunc('week', date) AS DATE) AS week, sum(quantity) AS units, coalesce(sum(total_value), 0.0) AS revenue
+  FROM clean_lines GROUP BY ALL
+),
+store_panel AS (
+  SELECT p.sku_id, p.store_id, c.week, coalesce(s.units, 0.0) AS units_sold, coalesce(s.revenue, 0.0) AS revenue
+  FROM pairs p CROSS JOIN calendar c LEFT JOIN store_weeks s ON s.sku_id = p.sku_id AND s.store_id = p.store_id AND s.week = c.week
+)"""
+SKU_STORE_WEEK_PANEL_SQL = _with(STORE_CTE, "SELECT * FROM store_panel")
+SCORE_STORE_INVENTORY_RISK_SQL = _with(
+    STORE_CTE,
+    f"""
+SELECT sku_id, store_id, sku_name, category, unit_price, cost_price, stock_on_hand, reorder_point, safety_stock, forecast_lead_time, forecast_8w,
+  stockout_gap, overstock_units, coverage_weeks, action,
+  CASE WHEN action = 'Watch / volatile' THEN 'High' WHEN action = 'Healthy' THEN 'Low' ELSE 'Medium' END AS risk_level,
+  greatest(-stockout_gap, 0.0) * unit_price AS sales_at_risk, greatest(overstock_units, 0.0) * cost_price AS locked_capital,
+  CAST(round_even(greatest(-stockout_gap, 0.0), 0) AS BIGINT) AS reorder_qty
+FROM (
+  SELECT *, CASE WHEN stockout_gap < 0 AND overstock_units > 0 AND coverage_weeks > 1.5 THEN 'Watch / volatile' WHEN stockout_gap < 0 THEN 'Reorder now'
+    WHEN overstock_units > 0 AND coverage_weeks > 1.5 THEN 'Markdown / clear' ELSE 'Healthy' END AS action
+  FROM (
+    SELECT *, stock_on_hand - forecast_lead_time - safety_stock AS stockout_gap, stock_on_hand - 1.5 * forecast_8w AS overstock_units,
+      CASE WHEN forecast_8w > 0 THEN stock_on_hand / forecast_8w ELSE 'Infinity'::DOUBLE END AS coverage_weeks
+    FROM (
+      SELECT p.sku_id, p.store_id, m.sku_name, m.category, coalesce(m.unit_price, 0.0) AS unit_price, coalesce(m.cost_price, 0.0) AS cost_price,
+        coalesce(i.stock_on_hand, 0.0) AS stock_on_hand, coalesce(i.reorder_point, 0.0) AS reorder_point, coalesce(i.safety_stock, 0.0) AS safety_stock,
+        (SELECT coalesce(sum(units_sold), 0.0) FROM store_panel s, bounds b WHERE s.sku_id = p.sku_id AND s.store_id = p.store_id
+         AND s.week BETWEEN b.hi - 357 AND b.hi - 350) AS forecast_lead_time,
+        (SELECT coalesce(sum(units_sold), 0.0) FROM store_panel s, bounds b WHERE s.sku_id = p.sku_id AND s.store_id = p.store_id
+         AND s.week BETWEEN b.hi - 357 AND b.hi - 308) AS forecast_8w
+      FROM pairs p JOIN sku_master m ON m.sku_id = p.sku_id
+      LEFT JOIN (SELECT sku_id, store_id, sum(stock_on_hand) AS stock_on_hand, sum(reorder_point) AS reorder_point, sum(safety_stock) AS safety_stock
+                 FROM inventory_snapshot GROUP BY ALL) i ON i.sku_id = p.sku_id AND i.store_id = p.store_id
+    )
+  )
+)
+ORDER BY {_RISK_ORDER}, store_id""",
+)
+PROMOTION_UPLIFT_SQL = _with(
+    DENSE_CTE,
+    """,
+matches AS (
+  SELECT p.promo_id, d.sku_id, d.week, d.units_sold FROM promotions p JOIN dense_panel d
+  ON p.start_date <= p.end_date AND d.week <= p.end_date AND d.week + 6 >= p.start_date AND (p.target_type = 'All'
+    OR p.target_type = 'Category' AND p.target_value = d.category OR p.target_type = 'Brand' AND p.target_value = d.brand
+    OR p.target_type = 'SKU' AND p.target_value = d.sku_id)
+),
+bases AS (
+  SELECT d.sku_id, avg(d.units_sold) AS base FROM dense_panel d
+  WHERE NOT EXISTS (SELECT 1 FROM matches m WHERE m.sku_id = d.sku_id AND m.week = d.week) GROUP BY d.sku_id
+)
+SELECT p.promo_id, count(DISTINCT m.sku_id) AS skus, count(m.sku_id) AS sku_weeks, avg(m.units_sold) AS promo_weekly_units,
+  avg(m.base) AS base_weekly_units, CASE WHEN avg(m.base) <> 0 THEN 100 * (avg(m.units_sold) - avg(m.base)) / avg(m.base) END AS uplift_pct
+FROM promotions p LEFT JOIN (SELECT * FROM matches JOIN bases USING (sku_id)) m ON m.promo_id = p.promo_id GROUP BY p.promo_id""",
+).replace("\n,\nmatches", ",\nmatches")
+
+
+def _scenario(lead_time: int, multiplier: float) -> str:
+    """Figures under one assumption, by the rules of the risk table with that lead time and multiplier."""
+    return f"""
+SELECT {lead_time} AS lead_time_weeks, {multiplier}::DOUBLE AS overstock_multiplier, {_ACTION_COUNTS},
+  coalesce(sum(greatest(-gap, 0.0) * unit_price), 0.0) AS sales_at_risk, coalesce(sum(greatest(over, 0.0) * cost_price), 0.0) AS locked_capital,
+  coalesce(count(*) FILTER (WHERE flag = 'STOCKOUT_RISK' AND action IN ('Reorder now', 'Watch / volatile')) / nullif(count(*) FILTER (WHERE flag = 'STOCKOUT_RISK'), 0), 0) AS stockout_recall,
+  coalesce(count(*) FILTER (WHERE flag = 'STOCKOUT_RISK' AND action IN ('Reorder now', 'Watch / volatile')) / nullif(count(*) FILTER (WHERE action IN ('Reorder now', 'Watch / volatile')), 0), 0) AS stockout_precision,
+  coalesce(count(*) FILTER (WHERE flag = 'SLOW_MOVER' AND action IN ('Markdown / clear', 'Watch / volatile')) / nullif(count(*) FILTER (WHERE flag = 'SLOW_MOVER'), 0), 0) AS slow_mover_recall,
+  coalesce(count(*) FILTER (WHERE flag = 'SLOW_MOVER' AND action IN ('Markdown / clear', 'Watch / volatile')) / nullif(count(*) FILTER (WHERE action IN ('Markdown / clear', 'Watch / volatile')), 0), 0) AS slow_mover_precision
+FROM (
+  SELECT *, CASE WHEN gap < 0 AND over > 0 THEN 'Watch / volatile' WHEN gap < 0 THEN 'Reorder now' WHEN over > 0 THEN 'Markdown / clear' ELSE 'Healthy' END AS action
+  FROM (
+    SELECT p.*, f.flag, p.stock_on_hand - p.forecast_8w * {multiplier} AS over, p.stock_on_hand - p.safety_stock
+      - coalesce((SELECT sum(forecast_units) FROM seasonal s WHERE s.sku_id = p.sku_id AND s.week <= (SELECT hi FROM bounds) + {7 * lead_time}), 0.0) AS gap
+    FROM position p LEFT JOIN flag_sets f ON f.sku_id = p.sku_id
+  )
+)"""
+
+
+RISK_ASSUMPTION_SCENARIOS_SQL = _with(RISK_CTE, "\nUNION ALL\n".join(_scenario(n, m) for n in (1, 2, 3, 4) for m in (1.0, 1.5, 2.0)))
+
+
 BY_QUERY = {
     "typed_sales_lines": TYPED_SALES_LINES_SQL,
     "clean_sales": CLEAN_SALES_SQL,
@@ -522,4 +624,9 @@ BY_QUERY = {
     "load_promotions": LOAD_PROMOTIONS_SQL,
     "load_inventory_snapshot": LOAD_INVENTORY_SNAPSHOT_SQL,
     "load_inventory_flags": LOAD_INVENTORY_FLAGS_SQL,
+    "sku_planning_cards": SKU_PLANNING_CARDS_SQL,
+    "sku_store_week_panel": SKU_STORE_WEEK_PANEL_SQL,
+    "score_store_inventory_risk": SCORE_STORE_INVENTORY_RISK_SQL,
+    "promotion_uplift": PROMOTION_UPLIFT_SQL,
+    "risk_assumption_scenarios": RISK_ASSUMPTION_SCENARIOS_SQL,
 }

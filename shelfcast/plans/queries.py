@@ -8,15 +8,20 @@ root (see :mod:`shelfcast.session`) and return the written rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import backtest, cleaning, evaluation, forecast, monitoring, panel, planning, risk
+from shelfcast.operators import backtest, cleaning, evaluation, forecast, monitoring, panel, planning, promotions, risk, stores
 from shelfcast.plans import jobs, modeling
 from shelfcast.plans.workbench import Workbench
 from shelfcast.session import new_run_dir
-from shelfcast.sources import sinks, tables
-from shelfcast.sources.schemas import CLEAN_SALES, FEATURES
+from shelfcast.sources import results, sinks
+from shelfcast.sources.line_table import LineTable
+from shelfcast.sources.schemas import FEATURES
+
+QUARTER_STARTS = [dt.date(2024, 10, 1), dt.date(2025, 1, 1), dt.date(2025, 4, 1), dt.date(2025, 7, 1)]
 
 
 # ------------------------------------------------------------------ cleaning
@@ -45,17 +50,19 @@ def unknown_sku_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def merge_sales_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Upsert the clean lines into a line table keyed by receipt line.
+    """Keep the line table current: store what came in first, then merge the rest of the feed.
 
-    The clean lines are first stored as the line table, then merged by
-    ``(receipt_id, line_no)``: later deliveries replace earlier ones.
+    The feed is taken in two deliveries, cut at the time by which three
+    quarters of all lines had arrived. Corrected lines replace earlier ones.
     """
-    wb = Workbench(spark, source_dir)
-    run = new_run_dir(spark, "merge_sales_corrections")
-    empty = spark.createDataFrame([], CLEAN_SALES)
-    stored = sinks.write_and_reload(spark, empty, f"{run}/lines_v0")
-    merged = cleaning.upsert_lines(stored, wb.clean)
-    return sinks.write_and_reload(spark, merged, f"{run}/lines_v1")
+    clean = sinks.write_and_reload(spark, Workbench(spark, source_dir).clean, new_run_dir(spark, "merge_sales_corrections") + "/clean_lines")
+    table = LineTable(new_run_dir(spark, "merge_sales_corrections") + "/line_table")
+    arrived = F.unix_micros(F.col("ingested_at").cast("timestamp"))
+    cut = clean.select(F.percentile_approx(arrived, 0.75)).first()[0]
+    early = arrived <= F.lit(cut)
+    table.merge(clean.where(F.coalesce(early, F.lit(True))))
+    table.merge(clean.where(~early))
+    return table.read(spark)
 
 
 def late_sales_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -148,6 +155,20 @@ def sku_demand_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return Workbench(spark, source_dir).history
 
 
+def sku_store_week_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly demand of every SKU in every store that sells or stocks it, written as a table."""
+    wb = Workbench(spark, source_dir)
+    return sinks.write_and_reload(
+        spark, stores.sku_store_week_panel(wb.weekly_by_store, wb.inventory, wb.sku_master), new_run_dir(spark, "sku_store_week_panel") + "/panel"
+    )
+
+
+def promotion_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly demand with and without each promotion."""
+    wb = Workbench(spark, source_dir)
+    return promotions.promotion_uplift(wb.weekly, wb.sku_master, wb.promotions)
+
+
 def approx_category_demand_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitoring.approx_category_demand_quantiles(Workbench(spark, source_dir).panel)
 
@@ -222,6 +243,19 @@ def recursive_model_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     return modeling.recursive_model_backtest(wb.stored_panel, wb.sku_master, wb.codes)
 
 
+def chosen_origins_backtest(spark: SparkSession, source_dir: str, origins: list[dt.date] = QUARTER_STARTS) -> DataFrame:
+    """Backtest the model at dates that a planner chooses, here the starts of four quarters."""
+    wb = Workbench(spark, source_dir)
+    report = modeling.model_backtest(wb.stored_panel, FEATURES, origins=origins)
+    return sinks.write_and_reload(spark, report, new_run_dir(spark, "chosen_origins_backtest") + "/backtest")
+
+
+def forecast_accuracy_by_horizon(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How forecast error grows from one to eight weeks ahead."""
+    wb = Workbench(spark, source_dir)
+    return modeling.accuracy_by_horizon(wb.stored_panel, wb.sku_master, wb.codes)
+
+
 def _trained(spark: SparkSession, wb: Workbench, name: str) -> str:
     model_dir = new_run_dir(spark, name) + "/model"
     jobs.train_demand_model(spark, wb.stored_panel, panel.trimmed_codes(wb.weekly, wb.sku_master), model_dir)
@@ -275,6 +309,22 @@ def seasonal_risk_score(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.write_ranked_risk(spark, wb.seasonal_risk, new_run_dir(spark, "seasonal_risk_score") + "/risk")
 
 
+def score_store_inventory_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Risk of every SKU in every store, written in ranked order."""
+    wb = Workbench(spark, source_dir)
+    scored = stores.score_stores(stores.store_positions(wb.weekly_by_store, wb.inventory, wb.sku_master))
+    return jobs.write_ranked_risk(spark, scored, new_run_dir(spark, "score_store_inventory_risk") + "/risk", stores.store_risk_order())
+
+
+def risk_assumption_scenarios(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How risk figures change with the assumed lead time and overstock multiplier."""
+    wb = Workbench(spark, source_dir)
+    lead_times = [1, 2, 3, 4]
+    position = risk.inventory_position(wb.sku_master, wb.inventory, wb.seasonal_forecast)
+    demands = risk.lead_time_demands(wb.seasonal_forecast, lead_times)
+    return evaluation.risk_scenarios(position, demands, wb.flags_or_empty, lead_times, [1.0, 1.5, 2.0])
+
+
 def inventory_position(spark: SparkSession, source_dir: str) -> DataFrame:
     wb = Workbench(spark, source_dir)
     return risk.inventory_position(wb.sku_master, wb.inventory, wb.seasonal_forecast)
@@ -364,6 +414,21 @@ def actual_vs_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return planning.actual_vs_forecast(planning.recent_actuals(wb.panel, wb.calendar_last), wb.seasonal_forecast)
 
 
+def sku_planning_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A card per SKU, built from results that were saved and read back."""
+    folder = save_planning_results(spark, source_dir, new_run_dir(spark, "sku_planning_cards"))
+    saved = results.load_results(spark, folder)
+    return planning.planning_cards(saved.risk, saved.panel, saved.forecast)
+
+
+def save_planning_results(spark: SparkSession, source_dir: str, folder: str) -> str:
+    """Compute and save the seasonal risk, forecast, baseline backtest and panel."""
+    wb = Workbench(spark, source_dir)
+    report = backtest.baseline_backtest(wb.stored_panel, backtest.origins_table(wb.stored_panel))
+    results.save_results(results.Results(wb.seasonal_risk.orderBy(*risk.risk_order()), wb.seasonal_forecast, report, wb.stored_panel), folder)
+    return folder
+
+
 def service_health(spark: SparkSession, source_dir: str) -> DataFrame:
     return planning.service_health(Workbench(spark, source_dir).seasonal_risk)
 

@@ -15,7 +15,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import cleaning, evaluation, forecast, panel, risk
+from shelfcast.operators import cleaning, evaluation, forecast, panel, risk, stores
 from shelfcast.session import checkpoint_root
 from shelfcast.sources import tables
 
@@ -77,6 +77,10 @@ class Workbench:
     def weekly(self) -> DataFrame:
         return self.keep(panel.weekly_sku_sales(self.clean))
 
+    @cached_property
+    def weekly_by_store(self) -> DataFrame:
+        return self.keep(stores.weekly_store_sales(self.clean))
+
     @cached_property
     def codes(self) -> DataFrame:
         return panel.sku_codes(self.sku_master)

@@ -86,9 +86,12 @@ SCORE_REQUESTS = T.StructType(
     ]
 )
 
+# The columns of the feed that its plain export has.
+SALES_EXPORT_COLUMNS = [f.name for f in SALES_TEXT.fields[:8]]
+
 # Columns a source must carry for the jobs to run; the rest are optional.
 REQUIRED = {
-    "sales_transactions": [f.name for f in SALES_TEXT.fields],
+    "sales_transactions": SALES_EXPORT_COLUMNS,
     "sku_master": ["sku_id", "sku_name", "category", "subcategory", "brand", "unit_price", "cost_price"],
     "store_master": ["store_id", "store_name", "city", "store_type", "opening_date"],
     "promotions": [f.name for f in PROMOTIONS.fields],
@@ -127,6 +130,40 @@ CLEAN_SALES = T.StructType(
 
 CLEAN_SALES_COLUMNS = [f.name for f in CLEAN_SALES.fields]
 
+# Results that planners and services read back.
+RISK = T.StructType(
+    [
+        *[T.StructField(c, T.StringType()) for c in ("sku_id", "sku_name", "category")],
+        *[
+            T.StructField(c, T.DoubleType())
+            for c in (
+                "unit_price", "cost_price", "stock_on_hand", "reorder_point", "safety_stock",
+                "forecast_lead_time", "forecast_8w", "stockout_gap", "overstock_units", "coverage_weeks",
+            )
+        ],
+        *[T.StructField(c, T.StringType()) for c in ("action", "risk_level")],
+        *[T.StructField(c, T.DoubleType()) for c in ("sales_at_risk", "locked_capital")],
+        T.StructField("reorder_qty", T.LongType()),
+    ]
+)
+
+FORECAST = T.StructType(
+    [
+        T.StructField("sku_id", T.StringType()),
+        T.StructField("week", T.DateType()),
+        T.StructField("forecast_units", T.DoubleType()),
+    ]
+)
+
+BASELINE_BACKTEST = T.StructType(
+    [
+        T.StructField("origin", T.StringType()),
+        T.StructField("horizon_weeks", T.IntegerType()),
+        T.StructField("rows_tested", T.LongType()),
+        *[T.StructField(c, T.DoubleType()) for c in ("actual_units", "abs_error", "baseline_wape")],
+    ]
+)
+
 # The model's 23 inputs, in the order the model sees them.
 FEATURES = [
     "lag_1", "lag_2", "lag_4", "lag_13", "lag_26", "lag_52",

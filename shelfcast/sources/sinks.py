@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from shelfcast.sources.csv_files import write_csv
+
 
 def write_table(
     df: DataFrame,
@@ -13,10 +15,10 @@ def write_table(
     mode: str = "errorifexists",
     partition_by: list[str] | None = None,
 ) -> None:
-    """Write ``df`` as a table; CSV output carries a header row."""
+    """Write ``df`` as a table; CSV files have a header and are read back by ``csv_files.read_csv``."""
+    if fmt == "csv" and not partition_by:
+        return write_csv(df, path, mode)
     writer = df.write.mode(mode).format(fmt)
-    if fmt == "csv":
-        writer = writer.option("header", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfcast.sources import schemas
+from shelfcast.sources import csv_files, schemas
 
 
 class MissingColumnsError(ValueError):
@@ -30,16 +30,9 @@ def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{base_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def _reader(spark: SparkSession, fmt: str):
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", "true").option("inferSchema", "false")
-    return reader
-
-
 def source_columns(spark: SparkSession, path: str, fmt: str = "parquet") -> list[str]:
     """Column names stored in a source (footer or header only, no row scan)."""
-    return list(_reader(spark, fmt).load(path).columns)
+    return csv_files.header(spark, path)[0] if fmt == "csv" else list(spark.read.format(fmt).load(path).columns)
 
 
 def check_columns(name: str, present: list[str], required: list[str]) -> None:
@@ -78,7 +71,7 @@ def read_declared(
             for f in declared.fields
         ]
         return raw.select(*cols)
-    raw = _reader(spark, fmt).load(path)
+    raw = spark.read.options(**csv_files.header(spark, path)[1]).csv(path).toDF(*present)
     cols = [
         (_lenient_cast(F.col(f.name), f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in declared.fields
@@ -87,7 +80,11 @@ def read_declared(
 
 
 def read_sales_text(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The raw sales feed, every business column as text."""
+    """The raw sales feed, every business column as text.
+
+    An export of the eight business columns alone will do; receipt numbers and
+    arrival times are then null.
+    """
     return read_declared(spark, path, "sales_transactions", fmt)
 
 
@@ -137,7 +134,7 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 def source_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     try:
-        _reader(spark, fmt).load(path)
+        spark.read.format(fmt).load(path)
     except AnalysisException as exc:
         if (exc.getCondition() or "").startswith("PATH_NOT_FOUND"):
             return False

@@ -48,7 +48,7 @@ def test_dense_rows_are_not_shuffled(spark, source):
 
     wb = Workbench(spark, source)
     text = _plan(panel.featured_panel(wb.weekly, wb.sku_master))
-    above = text[: text.index("Generate posexplode")]
+    above = text[: text.index("Generate explode")]
     assert "Window" in above and "Exchange" not in above
 
 
