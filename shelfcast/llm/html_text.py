@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -56,6 +57,7 @@ class _Lines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int]] = []  # element, place around it
+        self.counts: Counter[str] = Counter()  # of open elements, by tag
         self.place = OUTSIDE
         self.lines: list[tuple[int, str, int, bool]] = []
         self.text: list[str] = []
@@ -69,20 +71,38 @@ class _Lines(HTMLParser):
         self.text = []
 
     def _place_in(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
-        if self.place == NEVER or tag in SKIPPED or tag == "header" and self.place not in (MARKED, ASIDE):
+        in_article = self.place in (MARKED, ASIDE)
+        if self.place == NEVER or tag in SKIPPED and tag != "form" or tag == "header" and not in_article:
             return NEVER
         if tag in SECTIONS:
             return ASIDE if tag == "article" and self.place in (ASIDE, NAMED) else MARKED
         if tag in ("html", "body"):
             return self.place
-        place = self.place
+        place = NAMED if tag == "form" else self.place  # a form may be wrapped around a whole page
         for name, value in attrs:
             if name == "hidden" or name == "aria-hidden" and value == "true":
                 return NEVER
-            if name in ("class", "id", "role") and value and not SKIPPED_WORDS.isdisjoint(_WORDS.findall(_AROUND.sub("", value.lower()))):
+            if name in ("class", "id", "role") and value and self._is_skipped(tag, name, value.lower(), in_article):
                 place = NAMED
         return place
 
+    @staticmethod
+    def _is_skipped(tag: str, name: str, value: str, in_article: bool) -> bool:
+        """Whether an element's name says that it is a menu, an advert or the like.
+
+        In an article, ids are link targets named after headings, and words of a
+        sentence may be in elements of any name. There only a block counts, by
+        a class name all of whose words say so.
+        """
+        if not in_article:
+            return not SKIPPED_WORDS.isdisjoint(_WORDS.findall(_AROUND.sub("", value)))
+        names = [_WORDS.findall(n) for n in value.split()] if name != "id" and tag not in INLINE else []
+        return any(words and SKIPPED_WORDS.issuperset(words) for words in names)
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![ ... >`` like a comment, whatever it holds; -1 if it has no end."""
+        return self.rawdata.find(">", i) + 1 or -1
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.place < NAMED:
             self.tags += 1
@@ -93,6 +113,7 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         self.open.append((tag, self.place))
+        self.counts[tag] += 1
         place = self._place_in(tag, attrs)
         if place != self.place:
             self.end_line()
@@ -108,6 +129,8 @@ class _Lines(HTMLParser):
             self.tags += 1
             if tag not in INLINE:
                 self.end_line()
+        if not self.counts[tag]:
+            return
         at = len(self.open) - 1
         while at >= 0 and self.open[at][0] != tag:
             if self.open[at][0] in SKIPPED or self.open[at][0] in SECTIONS:
@@ -119,6 +142,7 @@ class _Lines(HTMLParser):
         if self.open[at][1] != self.place:
             self.end_line()
             self.place = self.open[at][1]
+        self.counts.subtract(tag for tag, _ in self.open[at:])
         del self.open[at:]
 
     def handle_data(self, data: str) -> None:

@@ -66,6 +66,11 @@ def _field(name: str) -> Column:
     return F.regexp_extract(F.col("header").cast("string"), f"\r\n{name}: ([^\r]*)\r\n", 1)
 
 
+def _page(name: str) -> Column:
+    """The page that a field names; null if it names none."""
+    return F.regexp_extract(_field(name), "^<urn:page:(-?[0-9]+)>$", 1).try_cast("bigint")
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Reconstruct every record of an archive.
 
@@ -78,10 +83,10 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     payloads = spark.read.parquet(f"{path}/payloads").select(F.col("digest").alias("payload_digest"), "payload")
     payloads = payloads.withColumn("payload", F.when(sound, F.col("payload")).otherwise(F.raise_error(F.concat(F.lit("damaged payload "), "payload_digest")).cast("binary")))
     headers = spark.read.parquet(f"{path}/headers").select(
-        F.expr("try_cast(regexp_extract(cast(header as string), 'WARC-Record-ID: <urn:page:(-?[0-9]+)>', 1) as bigint)").alias("page_id"),
+        _page("WARC-Record-ID").alias("page_id"),
         _field("WARC-Target-URI").alias("url"),
         _field("WARC-Type").alias("record_type"),
-        F.expr("try_cast(regexp_extract(cast(header as string), 'WARC-Refers-To: <urn:page:(-?[0-9]+)>', 1) as bigint)").alias("refers_to"),
+        _page("WARC-Refers-To").alias("refers_to"),
         F.substring_index(_field("WARC-Payload-Digest"), ":", -1).alias("payload_digest"),
         "header",
     )

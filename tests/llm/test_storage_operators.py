@@ -34,6 +34,12 @@ def test_archive_gives_back_every_record(spark, tmp_path):
     assert seen == len(pages)
 
 
+def test_fields_within_a_url_are_not_read(spark, tmp_path):
+    pages = [(1, "http://a/?WARC-Refers-To: <urn:page:7>", "x"), (2, "WARC-Record-ID: <urn:page:9>", "y")]  # made up to look like headers
+    warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "a"))
+    assert sorted((r.page_id, r.url, r.refers_to) for r in warc.read_archive(spark, str(tmp_path / "a")).collect()) == [(i, u, None) for i, u, _ in pages]
+
+
 def test_small_payloads_are_not_revisited(spark, tmp_path):
     pages = [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "long text"), (4, "u", "long text")]
     warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "a"), revisit_from=5)

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -201,6 +202,28 @@ def test_main_text_within_elements_named_after_the_layout():
     assert html_text.main_text(f"<main><h1>Title</h1><div class='has-sidebar'>{article}</div></main>") == "Title The text of the article."
 
 
+def test_main_text_of_malformed_pages():
+    article = "<article><p>Before</p>{}<p>after.</p></article>"
+    for odd in ("<![foo[ x ]]>", "<![CDATA[ x ]]>", "<![ x >", "<!foo>", "<!-- x --!>", "<?x >"):
+        assert html_text.main_text(article.format(odd)).startswith("Before"), odd
+        assert html_text.main_text(article.format(odd)).endswith("after."), odd
+    for open_end in ("<![ x", "<![CDATA[", "<!", "<", "</", "<a href='", "&#", "<!--"):
+        assert html_text.main_text("<article><p>Before</p>" + open_end).startswith("Before"), open_end
+    started = time.monotonic()
+    assert html_text.main_text("<div>" * 50_000 + "</section>" * 100_000 + "text" + "</div>" * 50_000) == "text"
+    assert time.monotonic() - started < 20
+
+
+def test_main_text_keeps_words_named_like_menus():
+    for part, text in [
+        ("<h2 id='social-costs'>Costs</h2>", "Costs"), ("<p>The <span class='share'>share</span> price</p>", "The share price"),
+        ("<div class='social-costs'>Costs</div>", "Costs"), ("<div class='cookie-notice share'>Cookies</div>", ""), ("<form>Mail<input></form>", ""),
+    ]:
+        assert html_text.main_text(f"<article><p>First.</p>{part}<p>Last.</p></article>") == " ".join(f"First. {text} Last.".split())
+    for tag in ("article", "main"):
+        assert html_text.main_text(f"<form><nav>Menu</nav><{tag}><p>All text.</p></{tag}><p>Button</p></form>") == "All text."
+
+
 def test_languages_of_held_out_sentences(spark):
     words = {"aa": "kala muna tiro sape".split(), "bb": "grzt vlkn strm pfng".split()}
     rng = random.Random(1)
