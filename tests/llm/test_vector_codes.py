@@ -1,11 +1,12 @@
 """Vector codes against measuring all distances, on made-up vectors."""
 
+import hashlib
 import math
 import random
 
 import numpy as np
 
-from shelfcast.llm import vector_codes
+from shelfcast.llm import queries, vector_codes
 
 
 def plain(rows, parts, entries, rounds, width, scale=256):
@@ -56,3 +57,14 @@ def test_unusable_vectors_are_left_out(spark):
     assert books.tolist() == [[[128], [128]], [[64], [64]]]
     found, books = vector_codes.compress_vectors(data.limit(0))
     assert found.count() == 0 and books.shape[1] == 0 and found.columns == ["vec_id", "code", "error"]
+
+
+def test_query_adds_errors_up_by_label(spark, tmp_path):
+    rng = random.Random(8)
+    rows = [(i, [rng.gauss(0, 0.1) for _ in range(32)], rng.choice([None, 0, 1])) for i in range(150)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").write.parquet(str(tmp_path / "embeddings.parquet"))
+    want, books = plain([r[:2] for r in rows], 16, 64, 2, 2)
+    sums = {label: sum(e for (_, _, e), r in zip(want, rows) if r[2] == label) for label in (None, 0, 1)}
+    digest = hashlib.sha256(",".join(str(x) for book in books for entry in book for x in entry).encode()).hexdigest()
+    found = queries.vector_codes_with_errors(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, found)) == [(i, code.hex(), error, sums[rows[i][2]], digest) for i, code, error in want]
