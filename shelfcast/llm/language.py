@@ -21,7 +21,7 @@ from shelfcast.llm.storage import extended
 
 #: Characters of labelled text that each automaton learns.
 SAMPLE_CHARS = 30_000
-#: Characters parsed in one go; the parse starts anew after them.
+#: Characters of a text that are parsed side by side with its other blocks.
 BLOCK = 256
 #: Labelled texts read per language to fill the sample.
 SAMPLE_DOCS = 64
@@ -42,7 +42,10 @@ class LanguageModel:
 
 
 def suffix_automaton(codes: list[int], width: int) -> np.ndarray:
-    """Transitions (state, code) -> state of the automaton of all substrings; -1 where none."""
+    """Transitions (state, code) -> state of the automaton of all substrings; -1 where none.
+
+    The last row, which is also that of state -1, leads nowhere.
+    """
     moves, link, length, last = [{}], [-1], [0], 0
     for code in codes:
         state = len(moves)
@@ -67,7 +70,7 @@ def suffix_automaton(codes: list[int], width: int) -> np.ndarray:
                     at = link[at]
                 link[to] = link[state] = copy
         last = state
-    table = np.full((len(moves), width), -1, dtype=np.int32)
+    table = np.full((len(moves) + 1, width), -1, dtype=np.int32)
     for state, out in enumerate(moves):
         table[state, list(out)] = list(out.values())
     return table
@@ -100,11 +103,43 @@ def fit(samples: dict[str, str]) -> LanguageModel:
     return model
 
 
+def _phrase_starts(table: np.ndarray, codes: np.ndarray, start: np.ndarray, stop: np.ndarray, goes_on: np.ndarray) -> np.ndarray:
+    """Mark where the phrases of a greedy parse begin.
+
+    All blocks [start, stop) are first parsed side by side, as if each began a
+    phrase. A block whose text ``goes_on`` in the next one hands its last state over; the
+    next is parsed again from there, until it begins a phrase where it did
+    before. From that place on nothing can differ.
+    """
+    begins = np.zeros(len(codes), dtype=bool)
+    live, states, again = np.arange(len(start)), np.full(len(start), -1), False
+    while len(live):
+        at, end, handed, ended = start[live], stop[live], [], []
+        while len(live):
+            code = codes[at]
+            to = table[states, code]
+            miss = to < 0
+            new = np.flatnonzero(miss)
+            to[new] = table[0, code[new]]
+            gone = at + 1 == end
+            agreed = miss & begins[at] if again else np.zeros(len(at), dtype=bool)
+            begins[at] = miss
+            if gone.any() or agreed.any():
+                hands_over = gone & ~agreed & goes_on[live]
+                handed.append(live[hands_over] + 1)
+                ended.append(to[hands_over])
+                stay = ~(gone | agreed)
+                live, at, end, to = live[stay], at[stay], end[stay], to[stay]
+            at, states = at + 1, to
+        live, states, again = np.concatenate(handed), np.concatenate(ended), True
+    return begins
+
+
 def costs(model: LanguageModel, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Cross-parsing cost (bits a character) of each text in each language, and its number of letters.
 
-    Texts are parsed in blocks of ``BLOCK`` characters, all blocks side by
-    side, so that one NumPy step moves every block on by one character.
+    The parse runs over the whole text; its blocks of ``BLOCK`` characters only
+    let one NumPy step move many places on by one character.
     """
     points = np.frombuffer("".join(texts).encode("utf-32-le", "replace"), dtype=np.uint32)
     ends = np.cumsum([0, *map(len, texts)])
@@ -120,21 +155,12 @@ def costs(model: LanguageModel, texts: list[str]) -> tuple[np.ndarray, np.ndarra
     owner = np.repeat(np.arange(len(texts)), blocks)
     start = ends[:-1][owner] + BLOCK * (np.arange(len(owner)) - np.repeat(np.cumsum(blocks) - blocks, blocks))
     stop = np.minimum(start + BLOCK, ends[1:][owner])
-    order = np.argsort(start - stop, kind="stable")  # longest first: finished blocks leave at the end
-    start, length, owner = start[order], (stop - start)[order], owner[order]
-    phrases = np.ones((len(model.langs), len(owner)), dtype=np.int64)
-    states = np.zeros((len(model.langs), len(owner)), dtype=np.int64)
-    for step in range(int(length[0]) if len(length) else 0):
-        live = int(np.searchsorted(-length, -step, side="left"))
-        code = codes[start[:live] + step]
-        for k, table in enumerate(model.tables):
-            to = table[states[k, :live], code]
-            miss = np.flatnonzero(to < 0)
-            phrases[k, miss] += 1
-            to[miss] = np.maximum(table[0, code[miss]], 0)
-            states[k, :live] = to
-    bits = np.array([w * np.bincount(owner, p, len(texts)) for w, p in zip(model.weights, phrases)])
-    return bits.T / np.maximum(sizes, 1)[:, None], np.diff(letters)
+    goes_on = stop < ends[1:][owner]
+    bits = np.empty((len(texts), len(model.langs)))
+    for k, table in enumerate(model.tables):
+        begun = np.append(0, np.cumsum(_phrase_starts(table, codes, start, stop, goes_on)))
+        bits[:, k] = model.weights[k] * np.diff(begun[ends])
+    return bits / np.maximum(sizes, 1)[:, None], np.diff(letters)
 
 
 def _predict(shared, text_col: str):
