@@ -25,6 +25,8 @@ from shelfcast.llm.storage import extended
 _NEVER = 1 << 62
 #: Rows encoded at once; keeps a task's memory near the size of a few hundred texts.
 ROWS = 500
+#: Leaves of the segment trees held at once, at some 80 bytes each; a longer piece is merged by itself.
+MOST_LEAVES = 1 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -125,8 +127,11 @@ class Encoder:
             else:
                 out[k] = np.array([whole], dtype=np.int32)
         for leaves, members in groups.items():
-            for k, ids in zip(members, self._merge([pieces[k] for k in members], leaves)):
-                out[k] = ids
+            at_once = max(1, MOST_LEAVES // leaves)
+            for low in range(0, len(members), at_once):
+                some = members[low : low + at_once]
+                for k, ids in zip(some, self._merge([pieces[k] for k in some], leaves)):
+                    out[k] = ids
         return out
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
