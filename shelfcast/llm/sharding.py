@@ -71,14 +71,15 @@ def assign_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", tex
 
     groups = rows.groupBy("group").agg(F.sum("size").alias("b"), F.sum("tokens").alias("t"), F.count("*").alias("n"))
     share = F.greatest(F.col("b") / total[0], F.col("t") / total[1], F.col("n") / total[2])
-    # A heavy group weighs more than one bundle in some dimension, so there are at most 3 * bundles of them.
+    # A heavy group weighs more than one bundle in some dimension, so there are at most 3 * bundles of them: few
+    # enough to send to every task, which spares a hot group's rows a join in one place.
     # Its rows are numbered in as many tasks as it would fill bundles.
     heavy = groups.select("group", F.ceil(bundles * share).alias("cells"), F.ceil(PIECES_PER_SHARD * shards * share).alias("pieces")).where("cells > 1")
     part = F.pmod(F.xxhash64("id"), "cells")
     light = F.pmod("group", F.lit(bundles))
     cell = F.when(F.col("cells").isNull(), light).otherwise(F.xxhash64("group", part))
     piece = F.when(F.col("cells").isNull(), light).otherwise(F.xxhash64("group", F.pmod(part, "pieces"), F.lit("piece")))
-    placed = rows.join(heavy, "group", "left").select("id", "size", "text_crc32", "tokens", cell.alias("cell"), piece.alias("piece"))
+    placed = rows.join(F.broadcast(heavy), "group", "left").select("id", "size", "text_crc32", "tokens", cell.alias("cell"), piece.alias("piece"))
     placed = stored(placed, "shard-pieces")
     cells = placed.groupBy("cell", "piece").agg(F.sum("size"), F.sum("tokens"), F.count("*")).orderBy("piece", "cell").collect()
     _, owner = np.unique([c[1] for c in cells], return_inverse=True)
