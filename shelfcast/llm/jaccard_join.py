@@ -22,6 +22,7 @@ of 2**-64 a pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import ceil, exp, factorial, sqrt
 
 import numpy as np
@@ -38,6 +39,8 @@ from shelfcast.llm.word_hashes import mix, shingle_sets, slices, text_bytes
 BLOCK_SHINGLES = 2_000_000
 #: Texts whose token union is stored together.
 GROUP_SIZE = 32
+#: A text is very common if it takes more than one in so many rows.
+MOST_COMMON = 1000
 
 
 # --- equal parts of linked sets -------------------------------------------
@@ -286,10 +289,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = stored(docs.mapInArrow(_shingle_rows(width, percent), f"id {kind}, n_shingles long, set_id long, parts array<long>"), "shingle-parts")
 
     filled = rows.where("set_id is not null")
-    sets = filled.groupBy("set_id").agg(F.min("id").alias("first_id"), F.max("n_shingles").alias("n"))
-    owners = filled.select("set_id", "id", "parts").join(sets, "set_id").where("id = first_id")
+    sets = filled.groupBy("set_id").agg(F.min("id").alias("first_id"), F.max("n_shingles").alias("n"), F.count("*").alias("copies"))
+    owners = filled.groupBy("set_id").agg(F.min_by("parts", "id").alias("parts")).where("parts is not null")
     groups = connected_components(_sets_that_share_parts(owners)).withColumnsRenamed({"node": "set_id", "component": "similar"})
-    groups = stored(groups.join(sets, "set_id"), "similar-texts")
+    groups = stored(groups.join(sets.drop("copies"), "set_id"), "similar-texts")
 
     weight = groups.groupBy("similar").agg(F.sum("n").alias("weight"))
     weight = weight.withColumn("blocks", F.ceil(F.col("weight") / BLOCK_SHINGLES))
@@ -317,7 +320,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     named = linked.withColumnRenamed("node", "set_id").join(sets, "set_id")
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     linked = named.join(names, "component").select("set_id", "component_id")
-    classes = sets.join(linked, "set_id", "left").select("set_id", F.coalesce("component_id", "first_id").alias("component_id"))
-    return rows.join(classes, "set_id", "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
+    classes = sets.join(linked, "set_id", "left").select("set_id", "copies", F.coalesce("component_id", "first_id").alias("component_id"))
+    return _name_rows(rows.select("id", "n_shingles", "set_id"), stored(classes, "text-classes")).withColumnRenamed("id", id_col)
+
+
+def _name_rows(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Give each row the component of its text; rows without shingles keep their own id.
+
+    Rows of a text with very many copies are not brought together for it: there
+    are at most ``MOST_COMMON`` such texts, so they are sent to all tasks.
+    """
+    least = rows.count() / MOST_COMMON
+    named = F.coalesce("component_id", "id").alias("component_id")
+    common = F.broadcast(classes.where(F.col("copies") >= least))
+    parts = (
+        rows.where("set_id is null").withColumn("component_id", F.col("id")),
+        rows.join(common, "set_id"),
+        rows.join(common, "set_id", "left_anti").join(classes.where(F.col("copies") < least), "set_id"),
     )
+    first, *others = (part.select("id", "n_shingles", named) for part in parts)
+    return reduce(DataFrame.unionAll, others, first)
