@@ -1,6 +1,7 @@
 """Small corpora, made up for these tests, against plain Python or the public tokenizer libraries."""
 
 import hashlib
+import math
 import random
 import re
 import time
@@ -237,6 +238,41 @@ def test_languages_of_held_out_sentences(spark):
     assert {r.lang_pred for r in language.identify_languages(found, none).collect()} == {"und"}
 
 
+def test_languages_are_parsed_greedily_over_whole_texts(monkeypatch):
+    rng = random.Random(6)
+    samples = {lang: " ".join("".join(rng.choices(letters, k=4)) for _ in range(60)) for lang, letters in (("aa", "abcd"), ("bb", "cdef"))}
+    texts = ["", "abc", *("".join(rng.choices("abcdef ", k=rng.randint(1, 900))) for _ in range(12))]
+    squeezed = [re.sub(" +", " ", t) for t in texts]
+    want = []
+    for text in squeezed:
+        bits = []
+        for lang in sorted(samples):
+            start, phrases = 0, 0
+            while start < len(text):
+                end = start + 1
+                while end < len(text) and text[start : end + 1] in samples[lang]:
+                    end += 1
+                start, phrases = end, phrases + 1
+            bits.append(phrases * math.log2(len(samples[lang])) / max(len(text), 1))
+        want.append(bits)
+    for block in (1, 3, 40, 1000):  # no phrase may end where a block does
+        monkeypatch.setattr(language, "BLOCK", block)
+        model = language.fit(samples)
+        found, letters = language.costs(model, texts)
+        assert found.tolist() == [pytest.approx(bits) for bits in want]
+        assert letters.tolist() == [len(t.replace(" ", "")) for t in texts]
+
+
+def test_encoding_in_small_portions_changes_nothing(monkeypatch):
+    ranks = byte_bpe.read_ranks(tokenizer_path("byte_bpe_50k.tiktoken"))
+    rng = random.Random(8)
+    pieces = ["".join(rng.choices("etaoin", k=rng.randint(1, 70))).encode() for _ in range(80)]
+    whole = byte_bpe.Encoder(ranks).encode_pieces(pieces)
+    monkeypatch.setattr(byte_bpe, "MOST_LEAVES", 128)
+    portions = byte_bpe.Encoder(ranks).encode_pieces(pieces)
+    assert [ids.tolist() for ids in whole] == [ids.tolist() for ids in portions]
+
+
 def test_suffix_automaton_holds_every_substring():
     text = [3, 2, 3, 2, 2, 4, 3]
     table = language.suffix_automaton(text, 5)
@@ -262,3 +298,22 @@ def test_quality_of_held_out_texts(spark):
     assert sum(right) >= 0.95 * len(right)
     untrained = quality.fit_quality(rows.where("quality = 7"))
     assert {r.quality_score for r in quality.score_quality(rows, untrained).collect()} == {0.5}
+
+
+def test_pipeline_keeps_the_columns_of_its_documents(spark, tmp_path):
+    rng = random.Random(9)
+    own = ["quality_score", "lang_pred", "lang_score", "lang_bits", "document_key", "document", "n_words", "n_hit", "item_ids"]
+    texts = [" ".join(rng.choices(VOCABULARY, k=60)) for _ in range(120)]
+    passage = " ".join(rng.choices(VOCABULARY, k=40))
+    texts += [texts[3], texts[4] + " more", passage, "12 34", "", None]
+    rows = [(i, t, "aa", *[f"{c} {i}" for c in own]) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long, text string, lang string", *[f"{c} string" for c in own]]))
+    folder = str(tmp_path)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(i, 1) for i in range(120)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([("q1", passage)], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
+    encoded = corpus_pipeline.run(spark, folder)
+    assert encoded.columns == [*docs.columns, "token_ids"]
+    kept = {r.doc_id: r for r in encoded.collect()}
+    assert set(kept) == set(range(120))
+    assert all(r[c] == f"{c} {i}" for i, r in kept.items() for c in own) and all(r.token_ids for r in kept.values())
