@@ -19,16 +19,25 @@ from shelfcast.llm.storage import stored
 LEAST_QUALITY = 0.3
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """The columns that stages look at, and all others in one, so that no name clashes with a stage's own."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("document"))
+
+
+def _unpacked(packed: DataFrame, docs: DataFrame) -> DataFrame:
+    return packed.select("text", "document.*").select(docs.columns)
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the quality classifier takes for good."""
-    scored = quality.score_quality(docs, queries.quality_model(spark, sf_dir))
-    return scored.where(F.col("quality_score") >= LEAST_QUALITY).select(docs.columns)
+    scored = quality.score_quality(_packed(docs), queries.quality_model(spark, sf_dir))
+    return _unpacked(scored.where(F.col("quality_score") >= LEAST_QUALITY), docs)
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any text in a language: null, empty or letterless ones."""
-    found = language.identify_languages(docs, queries.language_model(spark, sf_dir))
-    return found.where("lang_pred != 'und'").select(docs.columns)
+    found = language.identify_languages(_packed(docs), queries.language_model(spark, sf_dir))
+    return _unpacked(found.where("lang_pred != 'und'"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,16 +48,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     or without an id stay. Those without an id come last in a group.
     """
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    keyed = docs.withColumn("document_key", key)
+    keyed = _packed(docs).withColumn("document_key", key)
     groups = jaccard_join.near_duplicates(keyed, id_col="document_key", width=5, percent=80)
     kept = groups.where("document_key = component_id").select("document_key").distinct()
-    return keyed.join(kept, "document_key", "left_semi").dropDuplicates(["document_key"]).select(docs.columns)
+    return _unpacked(keyed.join(kept, "document_key", "left_semi").dropDuplicates(["document_key"]), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold too much of the benchmark."""
-    found = decontaminate.find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where(~queries.is_contaminated()).select(docs.columns)
+    found = decontaminate.find_contamination(_packed(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _unpacked(found.where(~queries.is_contaminated()), docs)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
