@@ -1,4 +1,6 @@
-"""Demand with and without promotions, matched by date window and target.
+"""Demand with and without promotions, and whether sales lines name the right one.
+
+Promotions are matched by date window and target.
 
 A promotion aims at one SKU, a category, a brand or all SKUs. Demand is first
 summed per target and week and only then joined to the promotions' weeks, so
@@ -75,3 +77,41 @@ def promotion_uplift(weekly: DataFrame, sku_master: DataFrame, promotions: DataF
         F.col("base").alias("base_weekly_units"),
         F.try_divide(100 * (mean - F.col("base")), F.when(F.col("base") != 0, F.col("base"))).alias("uplift_pct"),
     )
+
+
+#: What can be wrong with the promotion that a sales line names.
+UNKNOWN, OUTSIDE_WINDOW, WRONG_TARGET, WRONG_DISCOUNT = FAULTS = ("unknown", "outside_window", "wrong_target", "wrong_discount")
+
+
+def promotion_faults(clean: DataFrame, sku_master: DataFrame, promotions: DataFrame) -> DataFrame:
+    """The clean lines that name a promotion, with ``faults`` (array<string>): all that is wrong with it.
+
+    An unknown promotion has no other fault. A promotion without a discount
+    accepts any; a SKU without a category or brand is no target of one.
+    """
+    plan = promotions.select("promo_id", F.struct("start_date", "end_date", "target_type", "target_value", "discount_pct").alias("plan"))
+    lines = clean.where("promo_id is not null").join(plan, "promo_id", "left")
+    lines = lines.join(sku_master.select("sku_id", F.struct("category", "brand").alias("sku")), "sku_id", "left")
+    day, known = F.to_date("date"), F.col("plan").isNotNull()
+    aimed = F.col("plan.target_type") == EVERYTHING
+    for kind, column in TARGETS.items():
+        own = F.col(column if column == "sku_id" else f"sku.{column}")
+        aimed |= (F.col("plan.target_type") == kind) & F.coalesce(F.col("plan.target_value") == own, F.lit(False))
+    wrong = {
+        UNKNOWN: ~known,
+        OUTSIDE_WINDOW: (day < F.col("plan.start_date")) | (day > F.col("plan.end_date")),
+        WRONG_TARGET: known & ~F.coalesce(aimed, F.lit(False)),
+        WRONG_DISCOUNT: F.col("discount_pct") != F.col("plan.discount_pct"),
+    }
+    return lines.select(*clean.columns, F.array_compact(F.array(*[F.when(is_so, fault) for fault, is_so in wrong.items()])).alias("faults"))
+
+
+def promotion_audit(checked: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Lines per promotion and fault, from :func:`promotion_faults`; promotions without lines have 0."""
+    counts = checked.groupBy("promo_id").agg(
+        F.count("*").alias("lines"),
+        F.sum("quantity").alias("units"),
+        *[F.count_if(F.array_contains("faults", fault)).alias(f"{fault}_lines") for fault in FAULTS],
+        F.count_if(F.size("faults") == 0).alias("valid_lines"),
+    )
+    return promotions.select("promo_id").join(counts, "promo_id", "full").na.fill(0, [c for c in counts.columns if c != "promo_id"])

@@ -7,7 +7,7 @@ so a SKU with a large share of all sales costs one row per pair, week and task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import add_weeks, week_start
@@ -75,3 +75,35 @@ def score_stores(positions: DataFrame) -> DataFrame:
 
 def store_risk_order() -> list[Column]:
     return [*risk.risk_order(), F.col("store_id").asc()]
+
+
+#: Sale weeks that show a product's rhythm in a store.
+LEAST_SALE_WEEKS = 10
+DISCONTINUED, EMPTY_SHELF, UNSOLD_STOCK = "discontinued", "empty shelf", "unsold stock"
+
+
+def silent_products(weekly: DataFrame, inventory: DataFrame, sku_master: DataFrame, least_sale_weeks: int = LEAST_SALE_WEEKS) -> DataFrame:
+    """Pairs of SKU and store that have not sold for longer than ever between two sales.
+
+    ``missed_units`` is what the pair's mean demand would have sold since. The
+    product counts as discontinued if no other store has sold it later.
+    """
+    sold = weekly.where("units_sold > 0").join(sku_master.select("sku_id"), "sku_id", "left_semi")
+    gap = F.datediff("week", F.lag("week").over(Window.partitionBy(*PAIR).orderBy("week"))) / 7 - 1
+    pairs = sold.withColumn("gap", gap).groupBy(*PAIR).agg(
+        F.min("week").alias("first_sale_week"),
+        F.max("week").alias("last_sale_week"),
+        F.count("*").alias("sale_weeks"),
+        F.coalesce(F.max("gap"), F.lit(0)).cast("int").alias("longest_gap"),
+        F.sum("units_sold").alias("units"),
+    )
+    later = F.rank().over(Window.partitionBy("sku_id").orderBy(F.col("last_sale_week").desc())) - 1
+    silent = F.datediff(calendar_bounds(weekly)["last"], "last_sale_week") / 7
+    pairs = pairs.withColumns({"other_stores": later.cast("long"), "silent_weeks": silent.cast("int")})
+    pairs = pairs.where((F.col("sale_weeks") >= least_sale_weeks) & (F.col("silent_weeks") > F.col("longest_gap")))
+    stock = inventory.groupBy(*PAIR).agg(F.sum("stock_on_hand").alias("stock_on_hand"))
+    weeks = F.datediff("last_sale_week", "first_sale_week") / 7 + 1
+    status = F.when(F.col("other_stores") == 0, DISCONTINUED).when(F.col("stock_on_hand") <= 0, EMPTY_SHELF).otherwise(UNSOLD_STOCK)
+    return pairs.join(stock, PAIR, "left").withColumn("stock_on_hand", F.coalesce("stock_on_hand", F.lit(0.0))).select(
+        *PAIR, "last_sale_week", "silent_weeks", "longest_gap", (F.col("silent_weeks") * F.col("units") / weeks).alias("missed_units"), "stock_on_hand", "other_stores", status.alias("status")
+    )

@@ -573,6 +573,79 @@ FROM (
 
 RISK_ASSUMPTION_SCENARIOS_SQL = _with(RISK_CTE, "\nUNION ALL\n".join(_scenario(n, m) for n in (1, 2, 3, 4) for m in (1.0, 1.5, 2.0)))
 
+PLAN_STORE_REPLENISHMENT_SQL = f"""WITH store_risk AS ({SCORE_STORE_INVENTORY_RISK_SQL}),
+amounts AS (
+  SELECT sku_id, store_id, cost_price, reorder_qty AS need,
+    CASE WHEN stockout_gap > 0 AND overstock_units > 0 THEN CAST(floor(least(stockout_gap, overstock_units)) AS BIGINT) ELSE 0 END AS spare
+  FROM store_risk
+),
+needs AS (SELECT *, sum(need) OVER (PARTITION BY sku_id ORDER BY need DESC, store_id) AS stop FROM amounts WHERE need > 0),
+spares AS (SELECT *, sum(spare) OVER (PARTITION BY sku_id ORDER BY spare DESC, store_id) AS stop FROM amounts WHERE spare > 0),
+moved AS (
+  SELECT n.sku_id, s.store_id AS from_store_id, n.store_id AS to_store_id, least(n.stop, s.stop) - greatest(n.stop - n.need, s.stop - s.spare) AS units, n.cost_price
+  FROM needs n JOIN spares s ON s.sku_id = n.sku_id
+),
+bought AS (
+  SELECT n.sku_id, NULL, n.store_id, n.stop - greatest(n.stop - n.need, coalesce((SELECT sum(spare) FROM spares s WHERE s.sku_id = n.sku_id), 0)), n.cost_price
+  FROM needs n
+)
+SELECT sku_id, from_store_id, to_store_id, CAST(units AS BIGINT) AS units, CAST(units AS BIGINT) * cost_price AS cost_value
+FROM (SELECT * FROM moved UNION ALL SELECT * FROM bought) WHERE units > 0
+"""
+FIND_SILENT_PRODUCTS_SQL = _with(
+    STORE_CTE,
+    """,
+sales AS (SELECT *, lag(week) OVER (PARTITION BY sku_id, store_id ORDER BY week) AS before FROM store_panel WHERE units_sold > 0),
+rhythm AS (
+  SELECT sku_id, store_id, min(week) AS first_sale_week, max(week) AS last_sale_week, count(*) AS sale_weeks,
+    CAST(coalesce(max(datediff('day', before, week) // 7 - 1), 0) AS INTEGER) AS longest_gap
+  FROM sales GROUP BY ALL
+),
+silent AS (
+  SELECT r.sku_id, r.store_id, last_sale_week, CAST(datediff('day', last_sale_week, (SELECT hi FROM bounds)) // 7 AS INTEGER) AS silent_weeks, longest_gap,
+    (SELECT avg(units_sold) FROM store_panel p WHERE p.sku_id = r.sku_id AND p.store_id = r.store_id AND p.week BETWEEN first_sale_week AND last_sale_week) AS usual,
+    coalesce((SELECT sum(stock_on_hand) FROM inventory_snapshot i WHERE i.sku_id = r.sku_id AND i.store_id = r.store_id), 0.0) AS stock_on_hand,
+    (SELECT count(*) FROM rhythm o WHERE o.sku_id = r.sku_id AND o.last_sale_week > r.last_sale_week) AS other_stores
+  FROM rhythm r WHERE sale_weeks >= 10
+)
+SELECT sku_id, store_id, last_sale_week, silent_weeks, longest_gap, silent_weeks * usual AS missed_units, stock_on_hand, other_stores,
+  CASE WHEN other_stores = 0 THEN 'discontinued' WHEN stock_on_hand <= 0 THEN 'empty shelf' ELSE 'unsold stock' END AS status
+FROM silent WHERE silent_weeks > longest_gap""",
+).replace("\n,\nsales", ",\nsales")
+AUDIT_PROMOTION_SALES_SQL = _with(
+    CLEAN_CTE,
+    """,
+audited AS (
+  SELECT l.promo_id, l.quantity, p.promo_id IS NULL AS missing,
+    coalesce(CAST(l.date AS DATE) NOT BETWEEN p.start_date AND p.end_date, false) AS untimely,
+    p.promo_id IS NOT NULL AND NOT coalesce(p.target_type = 'All' OR (p.target_type = 'SKU' AND p.target_value = l.sku_id), false)
+      AND NOT coalesce((p.target_type = 'Category' AND p.target_value = m.category), false)
+      AND NOT coalesce((p.target_type = 'Brand' AND p.target_value = m.brand), false) AS misaimed,
+    coalesce(l.discount_pct <> p.discount_pct, false) AS mispriced
+  FROM clean_lines l LEFT JOIN promotions p ON p.promo_id = l.promo_id LEFT JOIN sku_master m ON m.sku_id = l.sku_id WHERE l.promo_id IS NOT NULL
+)
+SELECT promo_id, count(quantity) AS lines, coalesce(sum(quantity), 0.0) AS units, count(*) FILTER (WHERE missing) AS unknown_lines,
+  count(*) FILTER (WHERE untimely) AS outside_window_lines, count(*) FILTER (WHERE misaimed) AS wrong_target_lines,
+  count(*) FILTER (WHERE mispriced) AS wrong_discount_lines, count(*) FILTER (WHERE NOT (missing OR untimely OR misaimed OR mispriced)) AS valid_lines
+FROM (SELECT promo_id FROM promotions UNION SELECT promo_id FROM audited) LEFT JOIN audited USING (promo_id) GROUP BY promo_id""",
+).replace("\n,\naudited", ",\naudited")
+REPORT_MONTHLY_SALES_SQL = _with(
+    CLEAN_CTE,
+    """,
+placed AS (
+  SELECT CAST(date_trunc('month', l.date) AS DATE) AS month, m.category, s.city, l.quantity, l.total_value, l.receipt_id
+  FROM clean_lines l LEFT JOIN sku_master m ON m.sku_id = l.sku_id LEFT JOIN store_master s ON s.store_id = l.store_id
+),
+totals AS (
+  SELECT month, grouping(category) = 1 AS all_categories, category, grouping(city) = 1 AS all_cities, city, count(*) AS lines,
+    sum(quantity) AS units, coalesce(sum(total_value), 0.0) AS revenue, count(DISTINCT receipt_id) AS receipts
+  FROM placed GROUP BY GROUPING SETS ((month, category, city), (month, category), (month, city), (month))
+)
+SELECT t.*, CASE WHEN b.revenue > 0 THEN t.revenue / b.revenue END AS revenue_ratio
+FROM totals t LEFT JOIN totals b ON b.month = t.month - INTERVAL 12 MONTH AND b.all_categories = t.all_categories AND b.all_cities = t.all_cities
+  AND b.category IS NOT DISTINCT FROM t.category AND b.city IS NOT DISTINCT FROM t.city""",
+).replace("\n,\nplaced", ",\nplaced")
+
 
 BY_QUERY = {
     "typed_sales_lines": TYPED_SALES_LINES_SQL,
@@ -629,4 +702,8 @@ BY_QUERY = {
     "score_store_inventory_risk": SCORE_STORE_INVENTORY_RISK_SQL,
     "promotion_uplift": PROMOTION_UPLIFT_SQL,
     "risk_assumption_scenarios": RISK_ASSUMPTION_SCENARIOS_SQL,
+    "plan_store_replenishment": PLAN_STORE_REPLENISHMENT_SQL,
+    "find_silent_products": FIND_SILENT_PRODUCTS_SQL,
+    "audit_promotion_sales": AUDIT_PROMOTION_SALES_SQL,
+    "report_monthly_sales": REPORT_MONTHLY_SALES_SQL,
 }

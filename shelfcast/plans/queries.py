@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import backtest, cleaning, evaluation, forecast, monitoring, panel, planning, promotions, risk, stores
+from shelfcast.operators import backtest, cleaning, evaluation, forecast, monitoring, panel, planning, promotions, replenishment, reporting, risk, stores
 from shelfcast.plans import jobs, modeling
 from shelfcast.plans.workbench import Workbench
 from shelfcast.session import new_run_dir
@@ -447,3 +447,32 @@ def score_sku_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     wb = Workbench(spark, source_dir)
     return planning.score_requests(wb.requests, wb.seasonal_risk, wb.seasonal_forecast)
 
+
+# ------------------------------------------------- stores, promotions, months
+
+
+def plan_store_replenishment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cover each store's shortage from other stores' surplus, then from the supplier; written as a table."""
+    wb = Workbench(spark, source_dir)
+    scored = wb.keep(stores.score_stores(stores.store_positions(wb.weekly_by_store, wb.inventory, wb.sku_master)))
+    return sinks.write_and_reload(spark, replenishment.replenishment_plan(scored), new_run_dir(spark, "plan_store_replenishment") + "/replenishment_plan")
+
+
+def find_silent_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products that stopped selling in a store, and whether the shelf is empty or the stock unsold."""
+    wb = Workbench(spark, source_dir)
+    return stores.silent_products(wb.weekly_by_store, wb.inventory, wb.sku_master)
+
+
+def audit_promotion_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count the lines that name a wrong promotion, and write those lines with their faults to a table."""
+    wb = Workbench(spark, source_dir)
+    checked = wb.keep(promotions.promotion_faults(wb.clean, wb.sku_master, wb.promotions))
+    sinks.write_table(checked.where(F.size("faults") > 0), new_run_dir(spark, "audit_promotion_sales") + "/mismatching_lines")
+    return promotions.promotion_audit(checked, wb.promotions)
+
+
+def report_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales by category and city with subtotals and the year-on-year ratio."""
+    wb = Workbench(spark, source_dir)
+    return reporting.monthly_sales(wb.clean, wb.sku_master, wb.store_master)
