@@ -7,7 +7,7 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators import evaluation, promotions, risk, stores
+from shelfcast.operators import evaluation, promotions, replenishment, risk, stores
 from shelfcast.plans.workbench import Workbench
 from shelfcast.sources import schemas
 
@@ -31,6 +31,25 @@ def test_stores_add_up_to_their_sku(wb):
     assert totals.where(" or ".join(f"abs({c}_sum - {c}) > 1e-6" for c in figures)).count() == 0
 
 
+def test_stock_moves_unit_by_unit(spark):
+    rows = [  # SKU, store, stockout gap, overstock, units to reorder
+        ("S1", "a", -5.0, -1.0, 5), ("S1", "b", -5.0, 3.0, 5), ("S1", "c", 4.9, 9.0, 0), ("S1", "d", 7.0, 2.2, 0), ("S1", "e", 9.0, 0.4, 0),
+        ("S2", "a", -3.0, -1.0, 3), ("S3", "a", 8.0, 8.0, 0), ("S4", "a", -2.0, 0.0, 2), ("S4", "b", 6.0, 6.0, 0), ("S5", "a", 0.0, 5.0, 0),
+    ]
+    scored = spark.createDataFrame([(*r, 2.0) for r in rows], "sku_id string, store_id string, stockout_gap double, overstock_units double, reorder_qty long, cost_price double")
+    want = {}
+    for sku in {r[0] for r in rows}:
+        needs = sorted((-qty, store) for s, store, _, _, qty in rows if s == sku)
+        spares = sorted((-int(min(gap, over)), store) for s, store, gap, over, _ in rows if s == sku and min(gap, over) >= 1)
+        offered = [store for n, store in spares for _ in range(-n)]
+        for k, taker in enumerate(store for n, store in needs for _ in range(-n)):
+            move = sku, offered[k] if k < len(offered) else None, taker
+            want[move] = want.get(move, 0) + 1
+    found = replenishment.replenishment_plan(scored).collect()
+    assert {tuple(r)[:3]: r.units for r in found} == want and len(found) == len(want)
+    assert all(r.cost_value == 2 * r.units for r in found)
+
+
 def test_scenarios_move_one_way(wb):
     lead_times, multipliers = [1, 2, 3, 4], [1.0, 1.5, 2.0]
     position = risk.inventory_position(wb.sku_master, wb.inventory, wb.seasonal_forecast)
