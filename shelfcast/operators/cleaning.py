@@ -168,11 +168,12 @@ def latest_line_versions(clean: DataFrame) -> DataFrame:
     return latest.select(*[F.col("_latest")[c].alias(c) for c in CLEAN_SALES_COLUMNS])
 
 
-def upsert_lines(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+def upsert_lines(stored: DataFrame, arriving: DataFrame, partitions: int) -> DataFrame:
     """Merge arriving clean lines into a stored clean-line table.
 
     The result holds, per ``(receipt_id, line_no)``, the version with the
-    greatest ``ingested_at`` across both inputs.
+    greatest ``ingested_at`` across both inputs. It is spread by that key over
+    ``partitions``; each input has a line once, so no key is large.
     """
     both = stored.select(*CLEAN_SALES_COLUMNS).unionByName(arriving.select(*CLEAN_SALES_COLUMNS))
-    return latest_line_versions(both)
+    return latest_line_versions(both.repartition(partitions, *LINE_KEY))

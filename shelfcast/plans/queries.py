@@ -55,13 +55,13 @@ def merge_sales_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     The feed is taken in two deliveries, cut at the time by which three
     quarters of all lines had arrived. Corrected lines replace earlier ones.
     """
-    clean = sinks.write_and_reload(spark, Workbench(spark, source_dir).clean, new_run_dir(spark, "merge_sales_corrections") + "/clean_lines")
+    raw = Workbench(spark, source_dir).raw_sales
     table = LineTable(new_run_dir(spark, "merge_sales_corrections") + "/line_table")
     arrived = F.unix_micros(F.col("ingested_at").cast("timestamp"))
-    cut = clean.select(F.percentile_approx(arrived, 0.75)).first()[0]
-    early = arrived <= F.lit(cut)
-    table.merge(clean.where(F.coalesce(early, F.lit(True))))
-    table.merge(clean.where(~early))
+    cut = raw.select(F.percentile_approx(arrived, 0.75)).first()[0]
+    early = F.coalesce(arrived <= F.lit(cut), F.lit(True))
+    for delivery in (early, ~early):
+        table.merge(cleaning.clean_sales(table.spread(raw.where(delivery))))
     return table.read(spark)
 
 

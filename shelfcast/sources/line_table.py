@@ -5,6 +5,10 @@ only the buckets that the delivery touches; all others keep their files. The
 merged buckets are first written beside the table and then put in place, so
 that no file is read and replaced at once, and a merge that failed can simply
 be run again.
+
+Buckets follow the hash by which Spark spreads rows. Rows that were spread by
+:meth:`LineTable.spread` are therefore shuffled once, however many steps by line
+follow, and each task writes one bucket.
 """
 
 from __future__ import annotations
@@ -35,7 +39,15 @@ class LineTable:
         return f"{self.root}/lines"
 
     def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*LINE_KEY), F.lit(self.buckets)).cast("int")
+        return F.pmod(F.hash(*LINE_KEY), F.lit(self.buckets)).cast("int")
+
+    def partitions(self, spark: SparkSession) -> int:
+        """A multiple of ``buckets``, at least as many as a shuffle has."""
+        return self.buckets * -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // self.buckets)
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Bring all rows of a receipt line together, raw or clean, in the way a merge needs them."""
+        return rows.repartition(self.partitions(rows.sparkSession), *LINE_KEY)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All lines, in the columns of clean sales; none before the first merge."""
@@ -56,15 +68,24 @@ class LineTable:
         changes no line, in whatever order deliveries come.
         """
         spark, staged = clean.sparkSession, f"{self.root}/merge-{uuid.uuid4().hex[:12]}"
-        latest_line_versions(clean).withColumn("bucket", self.bucket()).write.partitionBy("bucket").parquet(f"{staged}/delivery")
+        latest, stored = latest_line_versions(clean), self._stored(spark)
+        if stored.isEmpty():
+            self._write(latest, self.lines)
+            return self._buckets(self._stored(spark))
+        self._write(latest, f"{staged}/delivery")
         delivery = spark.read.schema(_STORED).parquet(f"{staged}/delivery")
-        # At most as many rows as there are buckets.
-        touched = sorted(r[0] for r in delivery.select("bucket").distinct().collect())
-        if not touched:
-            return []
-        stored = self._stored(spark).where(F.col("bucket").isin(touched))
-        merged = upsert_lines(stored, delivery).withColumn("bucket", self.bucket())
-        merged.repartition("bucket").write.partitionBy("bucket").parquet(f"{staged}/merged")
-        placed = spark.read.schema(_STORED).parquet(f"{staged}/merged").repartition("bucket")
-        placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.lines)
+        touched = self._buckets(delivery)
+        if touched:
+            self._write(upsert_lines(stored.where(F.col("bucket").isin(touched)), delivery, self.partitions(spark)), f"{staged}/merged")
+            self._write(spark.read.schema(_STORED).parquet(f"{staged}/merged"), self.lines)
         return touched
+
+    def _write(self, lines: DataFrame, path: str) -> None:
+        """Write lines by bucket, in place of the buckets that they belong to."""
+        writer = lines.withColumn("bucket", self.bucket()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.option("compression", "zstd").partitionBy("bucket").parquet(path)
+
+    @staticmethod
+    def _buckets(lines: DataFrame) -> list[int]:
+        """The buckets with lines, at most as many as there are buckets."""
+        return sorted(r[0] for r in lines.select("bucket").distinct().collect())

@@ -89,3 +89,15 @@ def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
     assert {r.receipt_id: r.quantity for r in table.read(spark).collect()} == want
     table.merge(first)  # an old delivery again changes nothing
     assert {r.receipt_id: r.quantity for r in table.read(spark).collect()} == want and table.read(spark).count() == 201
+
+
+def test_lines_of_a_delivery_are_shuffled_once(spark, tmp_path):
+    table = LineTable(str(tmp_path / "t"), buckets=4)
+    arrived = dt.datetime(2024, 2, 1, 9)
+    raw = sales_rows(spark, [("01/02/2024", "SKU1", "ST01", "2", "3", None, "0", None, r, 1, arrived) for r in range(100)] * 2)
+    lines = cleaning.clean_sales(table.spread(raw))
+    plan = cleaning.latest_line_versions(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert table.merge(lines) == [0, 1, 2, 3] and table.read(spark).count() == 100
+    # Every task writes one bucket, so files do not multiply with tasks.
+    assert len(list((tmp_path / "t").rglob("*.parquet"))) <= table.partitions(spark)
