@@ -24,9 +24,12 @@ FORMAT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 
+#: Most rows of a written file. Files are read whole by one task each, see :func:`header`.
+FILE_ROWS = 250_000
+
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    df.write.mode(mode).options(**FORMAT, lineSep="\n").csv(path)
+    df.write.mode(mode).options(**FORMAT, lineSep="\n", maxRecordsPerFile=FILE_ROWS).csv(path)
 
 
 def header(spark: SparkSession, path: str) -> tuple[list[str], dict[str, str]]:

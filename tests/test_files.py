@@ -101,3 +101,11 @@ def test_lines_of_a_delivery_are_shuffled_once(spark, tmp_path):
     assert table.merge(lines) == [0, 1, 2, 3] and table.read(spark).count() == 100
     # Every task writes one bucket, so files do not multiply with tasks.
     assert len(list((tmp_path / "t").rglob("*.parquet"))) <= table.partitions(spark)
+
+
+def test_large_tables_are_many_csv_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "FILE_ROWS", 100)
+    data = spark.range(950).coalesce(1)
+    csv_files.write_csv(data, str(tmp_path / "t"))
+    assert len(list((tmp_path / "t").glob("*.csv"))) == 10
+    assert sorted(r.id for r in csv_files.read_csv(spark, str(tmp_path / "t"), data.schema).collect()) == list(range(950))
