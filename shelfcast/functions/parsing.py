@@ -45,4 +45,4 @@ def parse_sale_timestamp(col: Column) -> Column:
     the JVM only interprets methods of more than 8,000 bytes.
     """
     year_first = F.regexp_replace(col, DAY_FIRST_DATE, "$4-$3-$1$5")
-    return F.when(year_first.rlike(YEAR_FIRST_DATE), year_first.try_cast("timestamp_ntz"))
+    return F.when(col.rlike(f"{DAY_FIRST_DATE}|{YEAR_FIRST_DATE}"), year_first.try_cast("timestamp_ntz"))

@@ -19,6 +19,7 @@ from shelfcast.sources.schemas import CLEAN_SALES_COLUMNS
 
 KEY_COLUMNS = ["date", "sku_id", "store_id"]
 LINE_KEY = ["receipt_id", "line_no"]
+_SPREAD_BY = ["date", "sku_id", "store_id", "promo_id", "receipt_id", "line_no", "ingested_at"]
 
 # Reasons a raw row is removed, in the order they are tested.
 REJECT_BAD_DATE = "bad_date"
@@ -57,7 +58,7 @@ def _converted_columns() -> list[Column]:
         parse_sale_timestamp(F.col("date")).alias("date"),
         missing_to_null(F.col("sku_id")).alias("sku_id"),
         missing_to_null(F.col("store_id")).alias("store_id"),
-        F.when(quantity > 0, quantity).otherwise(F.lit(0.0)).alias("quantity"),
+        F.greatest(F.lit(0.0), quantity).alias("quantity"),  # null counts for nothing here
         parse_number(F.col("unit_price")).alias("unit_price"),
         parse_number(F.col("total_value")).alias("total_value"),
         F.coalesce(parse_number(F.col("discount_pct")), F.lit(0.0)).alias("discount_pct"),
@@ -91,15 +92,21 @@ def impute_line_value(df: DataFrame) -> DataFrame:
     return df.withColumn("total_value", F.coalesce(F.col("total_value"), computed))
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
-    """Typed, de-duplicated sales lines with promotion flags and line values.
+def equal_lines(converted: DataFrame, *figures: Column) -> DataFrame:
+    """One row per set of equal converted lines, lines without a key left out, with ``figures`` of each set.
 
-    Exact repeats are removed on every converted column with a hash
-    aggregate whose map-side partial step collapses repeats before the
-    shuffle, so even a very large group of copies costs one row per task.
+    Few lines repeat, so equal lines are brought together before they are
+    compared: a task then holds the lines of one shuffle partition, not those of
+    a whole file split, and of many copies only one. Keys are tested on the
+    sets, as a filter on the lines would parse every date a second time.
     """
-    kept = convert_sales(raw).where(has_keys()).dropDuplicates()
-    return impute_line_value(kept).select(*CLEAN_SALES_COLUMNS)
+    sets = converted.repartition(*_SPREAD_BY).groupBy(*CLEAN_SALES_COLUMNS)
+    return sets.agg(F.max(has_keys()).alias("_keyed"), *figures).where("_keyed").drop("_keyed")
+
+
+def clean_sales(raw: DataFrame) -> DataFrame:
+    """Typed, de-duplicated sales lines with promotion flags and line values."""
+    return impute_line_value(equal_lines(convert_sales(raw))).select(*CLEAN_SALES_COLUMNS)
 
 
 def sales_rejects(raw: DataFrame, chunk_rows: int = 1_000_000) -> DataFrame:

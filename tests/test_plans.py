@@ -52,6 +52,15 @@ def test_dense_rows_are_not_shuffled(spark, source):
     assert "Window" in above and "Exchange" not in above
 
 
+def test_cleaning_parses_a_date_once_and_compares_lines_behind_the_shuffle(spark, source):
+    from shelfcast.operators import cleaning
+    from shelfcast.plans.workbench import Workbench
+
+    text = _plan(cleaning.clean_sales(Workbench(spark, source, materialize=False).raw_sales))
+    assert text.count("regexp_replace(date") == 1
+    assert "Aggregate" in text and "Aggregate" not in text[text.index("Exchange") :]
+
+
 def test_rows_without_a_key_are_spread(spark):
     from pyspark.sql import functions as F
 
