@@ -138,9 +138,8 @@ def sales_rejects(raw: DataFrame, chunk_rows: int = 1_000_000) -> DataFrame:
         .alias("reason"),
     )
     groups = (
-        converted.where(has_keys())
-        .groupBy(*CLEAN_SALES_COLUMNS)
-        .agg(
+        equal_lines(
+            converted,
             F.count(F.lit(1)).alias("_copies"),
             F.first("_date_text").alias("_date_text"),
             F.first("_sku_text").alias("_sku_text"),
